@@ -219,3 +219,26 @@ def input_inventory(lines: DataFrame, records: DataFrame, as_of) -> DataFrame:
         .otherwise(F.lit(0))
     )
     return agg.select("existing_keys", event_files.cast("long").alias("event_files"), "chosen_date")
+
+
+def run_enrichment(
+    spark,
+    parsed: DataFrame,
+    records: DataFrame,
+    responses: DataFrame,
+    as_of,
+    store_path: str,
+) -> tuple[DataFrame, DataFrame]:
+    """One enrichment run: store the new records (one per key) in ``store_path``
+    and return ``(new records read back from the store, run summary)``.
+
+    ``records`` are the records already stored; keys among them are skipped.
+    """
+    from seismolake.sources.weather_store import read_store, store_records, weather_record_scan
+
+    store_records(enrich_weather(parsed, records, responses, as_of), store_path)
+    written = weather_record_scan(read_store(spark, store_path)).withColumnRenamed(
+        "object_key", "weather_key"
+    )
+    summary = enrichment_summary(enrichment_outcomes(parsed, records, responses, as_of))
+    return written.select(*RECORD_COLUMNS), summary

@@ -15,12 +15,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seismolake.operators import analytics, coverage, events, weather
-from seismolake.plans import enrich
-from seismolake.session import configure
-from seismolake.sources import raw_lines, weather_store
+from seismolake.plans import enrich, transform
+from seismolake.session import configure, run_folder
+from seismolake.sources import catalog, feed, files, raw_lines, weather_store
 from seismolake.sources.tables import (
+    QUAKE_FEED,
     QUAKE_LINES,
     QUAKE_WEATHER,
     WEATHER_RECORDS,
@@ -219,3 +222,164 @@ def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     configure(spark)
     return quality_report(read_table(spark, data_dir, QUAKE_WEATHER), spark)
+
+
+# ---- feed ingest -----------------------------------------------------------
+
+
+def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from seismolake.plans.ingest import job_ingest
+
+    delivered, _ = job_ingest(spark, read_table(spark, data_dir, QUAKE_FEED), run_folder(spark, "raw"))
+    return delivered
+
+
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.ingest_summary(read_table(spark, data_dir, QUAKE_FEED))
+
+
+def feed_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_window(feed.feature_explode(read_table(spark, data_dir, QUAKE_FEED)), CLOCK)
+
+
+# ---- enrichment runs -------------------------------------------------------
+
+
+def enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    written, _ = enrich.run_enrichment(
+        spark,
+        _lines(spark, data_dir),
+        read_table(spark, data_dir, WEATHER_RECORDS),
+        read_table(spark, data_dir, WEATHER_RESPONSES),
+        CLOCK,
+        run_folder(spark, "weather_store"),
+    )
+    return written
+
+
+def enrich_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    day_lines = enrich.latest_day_lines(read_table(spark, data_dir, QUAKE_LINES), CLOCK)
+    written, _ = enrich.run_enrichment(
+        spark,
+        raw_lines.parse_feed_lines(day_lines),
+        read_table(spark, data_dir, WEATHER_RECORDS),
+        read_table(spark, data_dir, WEATHER_RESPONSES),
+        CLOCK,
+        run_folder(spark, "weather_store"),
+    )
+    return written
+
+
+# ---- transform, register, check --------------------------------------------
+
+
+def transform_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transform.transform_processed(
+        spark, _lines(spark, data_dir), read_table(spark, data_dir, WEATHER_RECORDS), run_folder(spark, "processed")
+    )
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from seismolake.operators.quality import quality_report as report
+
+    processed = transform_processed(spark, data_dir)
+    return report(processed, spark)
+
+
+def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "catalog")
+    path = f"{root}/processed"
+    transform.write_processed(
+        transform.processed_rows(_lines(spark, data_dir), read_table(spark, data_dir, WEATHER_RECORDS)), path
+    )
+    database = "seismolake_" + root.rsplit("-", 1)[-1]
+    table = catalog.catalog_register(spark, path, database, "earthquake_weather", f"{root}/db")
+    catalog.catalog_register(spark, path, database, "earthquake_weather", f"{root}/db")
+    return catalog.partition_rows(spark, table)
+
+
+def processed_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_table(spark, data_dir, QUAKE_LINES)
+    records = read_table(spark, data_dir, WEATHER_RECORDS)
+    path = run_folder(spark, "processed")
+    for cutoff in (dt.datetime(2026, 3, 1), dt.datetime(2026, 2, 1)):
+        batch = raw_lines.parse_feed_lines(lines.where(lines["arrival_time"] < F.lit(cutoff)))
+        transform.write_processed(transform.processed_rows(batch, records), path)
+    return transform.read_processed(spark, path)
+
+
+def enrich_and_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    from seismolake.plans.workflow import enrich_and_transform as run
+
+    root = run_folder(spark, "enrich_transform")
+    processed, _ = run(
+        spark,
+        _lines(spark, data_dir),
+        read_table(spark, data_dir, WEATHER_RECORDS),
+        read_table(spark, data_dir, WEATHER_RESPONSES),
+        CLOCK,
+        f"{root}/weather_store",
+        f"{root}/processed",
+    )
+    return processed
+
+
+def result_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = run_folder(spark, "export")
+    files.export_csv(avg_magnitude_over_time(spark, data_dir), path)
+    schema = T.StructType(
+        [T.StructField("quake_day", T.StringType()), T.StructField("avg_magnitude", T.DoubleType())]
+    )
+    return files.read_csv(spark, path, schema)
+
+
+def raw_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = run_folder(spark, "raw_lines")
+    files.write_ndjson_lines(read_table(spark, data_dir, QUAKE_LINES), path)
+    return files.schema_rows(files.json_scan_recursive(spark, path), spark)
+
+
+# ---- streams ---------------------------------------------------------------
+
+
+def stream_feed_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    from seismolake.streaming.delivery import stream_feed_delivery as deliver
+    from seismolake.streaming.sources import stream_table
+
+    root = run_folder(spark, "feed_stream")
+    for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
+        polls = stream_table(spark, data_dir, QUAKE_FEED, max_files_per_trigger=1)
+        deliver(polls, f"{root}/raw", f"{root}/checkpoint", available_now=True).awaitTermination()
+    return feed.read_delivery(spark, f"{root}/raw")
+
+
+def stream_incremental_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    from seismolake.streaming.enrichment import stream_incremental_enrich as enrich_stream
+    from seismolake.streaming.sources import stream_table
+
+    root = run_folder(spark, "enrich_stream")
+    for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
+        lines = stream_table(spark, data_dir, QUAKE_LINES, max_files_per_trigger=1)
+        enrich_stream(
+            lines,
+            read_table(spark, data_dir, WEATHER_RESPONSES),
+            read_table(spark, data_dir, WEATHER_RECORDS),
+            f"{root}/weather_store",
+            f"{root}/checkpoint",
+            CLOCK,
+            available_now=True,
+        ).awaitTermination()
+    stored = weather_store.read_store(spark, f"{root}/weather_store")
+    return weather_store.weather_record_scan(stored).withColumnRenamed("object_key", "weather_key")
+
+
+def stream_daily_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
+    from seismolake.streaming.dashboard import read_panel
+    from seismolake.streaming.dashboard import stream_daily_magnitude as panel_stream
+    from seismolake.streaming.sources import stream_table
+
+    root = run_folder(spark, "panel_stream")
+    for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
+        gold = stream_table(spark, data_dir, QUAKE_WEATHER, max_files_per_trigger=1)
+        panel_stream(gold, f"{root}/panel", f"{root}/checkpoint", available_now=True).awaitTermination()
+    return read_panel(spark, f"{root}/panel").orderBy("quake_day")
