@@ -47,22 +47,29 @@ def parse_feed_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     usable lines, else blank / not_object / wrong_type) and the fields
     ``id, event_ms, magnitude, place, longitude, latitude, n_coords``, which
     are null on quarantined lines.
+
+    Each line is parsed once.  The JSON types of the four checked fields are
+    taken in a generator step (``inline``): filters on ``usable`` cannot be
+    pushed below a generator, so they never re-run the parse per condition.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     staged = lines.withColumn("_v", F.when(looks_like_object(text), parse_json_text(text)))
     v = F.col("_v")
-    id_kind = json_kind(v, "$.id")
-    time_kind = json_kind(v, "$.properties.time")
-    mag_kind = json_kind(v, "$.properties.mag")
-    coords_kind = json_kind(v, "$.geometry.coordinates")
+    kinds = F.struct(
+        json_kind(v, "$.id").alias("_id_kind"),
+        json_kind(v, "$.properties.time").alias("_time_kind"),
+        json_kind(v, "$.properties.mag").alias("_mag_kind"),
+        json_kind(v, "$.geometry.coordinates").alias("_coords_kind"),
+        _coords_are_numbers(v).alias("_coords_numbers"),
+    )
+    staged = staged.select("*", F.inline(F.array(kinds)))
+    id_kind, time_kind = F.col("_id_kind"), F.col("_time_kind")
+    mag_kind, coords_kind = F.col("_mag_kind"), F.col("_coords_kind")
     types_ok = (
         (absent_or_null(id_kind) | (id_kind == F.lit("STRING")))
         & (absent_or_null(time_kind) | is_integer_kind(time_kind))
         & (absent_or_null(mag_kind) | is_number_kind(mag_kind))
-        & (
-            absent_or_null(coords_kind)
-            | (coords_kind.startswith("ARRAY") & _coords_are_numbers(v))
-        )
+        & (absent_or_null(coords_kind) | (coords_kind.startswith("ARRAY") & F.col("_coords_numbers")))
     )
     reason = (
         F.when(text.rlike(_BLANK_PATTERN), F.lit(BLANK))
@@ -87,7 +94,7 @@ def parse_feed_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
             "latitude": F.get(F.col("_coords"), 1),
             "n_coords": F.size(F.col("_coords")),
         }
-    ).drop("_v", "_coords")
+    ).drop("_v", "_coords", "_id_kind", "_time_kind", "_mag_kind", "_coords_kind", "_coords_numbers")
 
 
 def usable_lines(parsed: DataFrame) -> DataFrame:

@@ -26,7 +26,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON text or hourly series: parsing them is CPU work
+# worth spreading over all cores even when the files are few.
+PARSE_HEAVY = (QUAKE_LINES, WEATHER_RESPONSES, WEATHER_RECORDS, QUAKE_FEED)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer partitions than the cluster has cores.
+
+    A small Parquet file is one split, so its parsing would run in one task.
+    Large inputs already have many more splits than cores and are returned
+    unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table. Timestamps are UTC instants (session zone pinned to UTC)."""
     configure(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if name in PARSE_HEAVY else df
