@@ -82,7 +82,7 @@ def daily_cycle(
     store_path: str,
     target: GoldTarget,
 ) -> DataFrame:
-    """One day of operation: ingest the polls of the clock's day, enrich the newest
+    """One day of operation: ingest the polls of the 24 hours ending at the clock, enrich the newest
     arrival day, then transform all lines with all stored records, register,
     check and publish.  Returns one row per step with the number it reports."""
     import datetime as dt
@@ -95,7 +95,9 @@ def daily_cycle(
     from seismolake.sources.raw_lines import parse_feed_lines
 
     clock = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
-    day_polls = polls.where(F.to_date("requested_at") == F.lit(clock.date()))
+    day_polls = polls.where(
+        (F.col("requested_at") > F.lit(clock - dt.timedelta(days=1))) & (F.col("requested_at") <= F.lit(clock))
+    )
     delivered, ingest = job_ingest(spark, day_polls, raw_path)
     ingested = delivered.count()
     day_lines = parse_feed_lines(latest_day_lines(lines, clock))
