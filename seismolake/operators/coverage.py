@@ -72,3 +72,35 @@ def enrichment_coverage(parsed: DataFrame, records: DataFrame) -> DataFrame:
         "stored_keys",
         F.coalesce(F.col("joinable_lines"), F.lit(0)).alias("joinable_lines"),
     )
+
+
+def orphan_records(parsed: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored weather records whose key no landed line produces: events that never
+    landed, or keys written under another id or second. The transform still joins
+    them by location and date."""
+    from seismolake.operators.events import weather_keys
+
+    keys = weather_keys(parsed).select("weather_key")
+    return records.select("object_key", "written_at").join(
+        keys, records["object_key"] == keys["weather_key"], "left_anti"
+    )
+
+
+def stale_gold_magnitudes(gold: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Gold magnitudes that differ from the latest delivered version of their event:
+    one row per (id, gold magnitude) with the latest magnitude and the gold rows affected.
+
+    Gold rows are counted per (id, magnitude) before the join, so the join sees
+    one row per pair however often gold repeats it.
+    """
+    from seismolake.operators.events import latest_event_version
+
+    latest = latest_event_version(parsed).select("id", F.col("magnitude").alias("latest_magnitude"))
+    per_pair = gold.where(F.col("id").isNotNull()).groupBy("id", F.col("magnitude").alias("gold_magnitude")).agg(
+        F.count(F.lit(1)).alias("gold_rows")
+    )
+    return (
+        per_pair.join(latest, "id", "inner")
+        .where(~F.col("gold_magnitude").eqNullSafe(F.col("latest_magnitude")))
+        .select("id", "gold_magnitude", "latest_magnitude", "gold_rows")
+    )

@@ -163,3 +163,21 @@ def repeated_keys(parsed: DataFrame) -> DataFrame:
         )
         .where(F.col("lines") >= 2)
     )
+
+
+def latest_versions_only(parsed: DataFrame) -> DataFrame:
+    """Usable lines reduced to the latest delivery of each event id (by arrival time,
+    then line id); lines without an id are all kept.
+
+    The latest line per id comes from a partial ``max_by`` aggregate and is
+    joined back by ``line_id``, so a heavily revised id never lands in one task.
+    """
+    usable = usable_lines(parsed)
+    latest = (
+        usable.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.max_by("line_id", _arrival_order()).alias("_latest_line"))
+        .select(F.col("_latest_line").alias("line_id"))
+    )
+    with_id = usable.where(F.col("id").isNotNull()).join(latest, "line_id", "left_semi")
+    return with_id.unionByName(usable.where(F.col("id").isNull()))

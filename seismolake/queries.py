@@ -383,3 +383,19 @@ def stream_daily_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
         gold = stream_table(spark, data_dir, QUAKE_WEATHER, max_files_per_trigger=1)
         panel_stream(gold, f"{root}/panel", f"{root}/checkpoint", available_now=True).awaitTermination()
     return read_panel(spark, f"{root}/panel").orderBy("quake_day")
+
+
+# ---- revisions and stored-record hygiene -----------------------------------
+
+
+def processed_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = events.latest_versions_only(_lines(spark, data_dir))
+    return transform.processed_rows(latest, read_table(spark, data_dir, WEATHER_RECORDS))
+
+
+def stale_gold_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.stale_gold_magnitudes(read_table(spark, data_dir, QUAKE_WEATHER), _lines(spark, data_dir))
+
+
+def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.orphan_records(_lines(spark, data_dir), read_table(spark, data_dir, WEATHER_RECORDS))

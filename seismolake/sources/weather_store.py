@@ -63,15 +63,22 @@ def stored_records(base: DataFrame, spark: SparkSession, store_path: str) -> Dat
 def weather_record_scan(records: DataFrame) -> DataFrame:
     """Flat typed columns of every record whose body is one JSON object:
     ``object_key, quake_time, latitude, longitude, temperature_2m,
-    relative_humidity_2m, wind_speed_10m``. Numbers become doubles."""
+    relative_humidity_2m, wind_speed_10m``. Numbers become doubles.
+
+    Each body is parsed once; the fields come out of a generator step, so
+    later filters on them are not pushed below the parse.
+    """
     v = F.when(looks_like_object(F.col("body")), parse_json_text(F.col("body")))
-    staged = records.select("object_key", v.alias("_v")).where(F.col("_v").isNotNull())
-    cols = [F.try_variant_get(F.col("_v"), "$.quake_time", "string").alias("quake_time")]
-    cols += [
-        F.try_variant_get(F.col("_v"), f"$.{c}", "double").alias(c)
-        for c in ("latitude", "longitude", *MEASURES)
-    ]
-    return staged.select("object_key", *cols)
+    staged = records.select("object_key", v.alias("_v"))
+    parsed = F.col("_v")
+    fields = F.struct(
+        F.try_variant_get(parsed, "$.quake_time", "string").alias("quake_time"),
+        *[
+            F.try_variant_get(parsed, f"$.{c}", "double").alias(c)
+            for c in ("latitude", "longitude", *MEASURES)
+        ],
+    )
+    return staged.select("object_key", F.inline(F.when(parsed.isNotNull(), F.array(fields))))
 
 
 def weather_normalize(scanned: DataFrame) -> DataFrame:
