@@ -112,9 +112,13 @@ def enrich_weather(parsed: DataFrame, records: DataFrame, responses: DataFrame,
     return collapse_per_key(enrichment_lines(parsed, records, responses, as_of))
 
 
-def enrichment_outcomes(parsed: DataFrame, records: DataFrame, responses: DataFrame, as_of) -> DataFrame:
-    """What the run does with every line: bad, invalid, skipped, no_response,
-    no_match, out_of_bounds, incomplete or enriched (the first that applies)."""
+def enrichment_detail(parsed: DataFrame, records: DataFrame, responses: DataFrame, as_of) -> DataFrame:
+    """Every line with its outcome and, for enriched lines, its record fields.
+
+    Outcomes, in the order they are decided: bad, invalid, skipped,
+    no_response, no_match, out_of_bounds, incomplete, enriched.  Columns:
+    ``line_id, arrival_time, outcome`` and the record columns.
+    """
     enrichable = (
         F.col("usable")
         & (F.col("n_coords") >= 2)
@@ -151,7 +155,12 @@ def enrichment_outcomes(parsed: DataFrame, records: DataFrame, responses: DataFr
         .when(~readings_present, F.lit(INCOMPLETE))
         .otherwise(F.lit(ENRICHED))
     )
-    return looked_up.select("line_id", outcome.alias("outcome"))
+    return looked_up.select("line_id", "arrival_time", outcome.alias("outcome"), *_record_columns())
+
+
+def enrichment_outcomes(parsed: DataFrame, records: DataFrame, responses: DataFrame, as_of) -> DataFrame:
+    """What the run does with every line: ``line_id, outcome``."""
+    return enrichment_detail(parsed, records, responses, as_of).select("line_id", "outcome")
 
 
 def enrichment_summary(outcomes: DataFrame) -> DataFrame:
@@ -233,12 +242,19 @@ def run_enrichment(
     and return ``(new records read back from the store, run summary)``.
 
     ``records`` are the records already stored; keys among them are skipped.
+    Every line is classified once; the classification is checkpointed to the
+    session's shared checkpoint folder, and both the stored records and the
+    summary are taken from it, so the lines are parsed and matched once.
     """
+    from seismolake.session import checkpoint_root
     from seismolake.sources.weather_store import read_store, store_records, weather_record_scan
 
-    store_records(enrich_weather(parsed, records, responses, as_of), store_path)
+    checkpoint_root(spark)
+    detail = enrichment_detail(parsed, records, responses, as_of).checkpoint(eager=True)
+    enriched = detail.where(F.col("outcome") == ENRICHED)
+    store_records(collapse_per_key(enriched), store_path)
+    summary = enrichment_summary(detail.select("line_id", "outcome"))
     written = weather_record_scan(read_store(spark, store_path)).withColumnRenamed(
         "object_key", "weather_key"
     )
-    summary = enrichment_summary(enrichment_outcomes(parsed, records, responses, as_of))
     return written.select(*RECORD_COLUMNS), summary
