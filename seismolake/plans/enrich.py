@@ -242,15 +242,17 @@ def run_enrichment(
     and return ``(new records read back from the store, run summary)``.
 
     ``records`` are the records already stored; keys among them are skipped.
-    Every line is classified once; the classification is checkpointed to the
-    session's shared checkpoint folder, and both the stored records and the
-    summary are taken from it, so the lines are parsed and matched once.
+    Every line is classified once and the classification is written as a
+    Parquet table in a run folder of the shared checkpoint folder; both the
+    stored records and the summary are read from it, so the lines are parsed
+    and matched once and a lost executor never forces a re-match.
     """
-    from seismolake.session import checkpoint_root
+    from seismolake.session import run_folder
     from seismolake.sources.weather_store import read_store, store_records, weather_record_scan
 
-    checkpoint_root(spark)
-    detail = enrichment_detail(parsed, records, responses, as_of).checkpoint(eager=True)
+    staging = run_folder(spark, "enrich_lines")
+    enrichment_detail(parsed, records, responses, as_of).write.parquet(staging)
+    detail = spark.read.parquet(staging)
     enriched = detail.where(F.col("outcome") == ENRICHED)
     store_records(collapse_per_key(enriched), store_path)
     summary = enrichment_summary(detail.select("line_id", "outcome"))
