@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seismolake.operators import analytics, coverage, events, weather
-from seismolake.plans import enrich, transform
-from seismolake.session import configure, run_folder
+from seismolake.operators import analytics, coverage, events, quality, weather
+from seismolake.plans import enrich, transform, workflow
+from seismolake.plans.ingest import job_ingest
+from seismolake.session import run_folder
 from seismolake.sources import catalog, feed, files, raw_lines, weather_store
 from seismolake.sources.tables import (
     QUAKE_FEED,
@@ -218,18 +219,13 @@ def gold_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from seismolake.operators.quality import quality_report
-
-    configure(spark)
-    return quality_report(read_table(spark, data_dir, QUAKE_WEATHER), spark)
+    return quality.quality_report(read_table(spark, data_dir, QUAKE_WEATHER), spark)
 
 
 # ---- feed ingest -----------------------------------------------------------
 
 
 def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    from seismolake.plans.ingest import job_ingest
-
     delivered, _ = job_ingest(spark, read_table(spark, data_dir, QUAKE_FEED), run_folder(spark, "raw"))
     return delivered
 
@@ -280,10 +276,7 @@ def transform_processed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from seismolake.operators.quality import quality_report as report
-
-    processed = transform_processed(spark, data_dir)
-    return report(processed, spark)
+    return quality.quality_report(transform_processed(spark, data_dir), spark)
 
 
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,10 +302,8 @@ def processed_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_and_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    from seismolake.plans.workflow import enrich_and_transform as run
-
     root = run_folder(spark, "enrich_transform")
-    processed, _ = run(
+    processed, _ = workflow.enrich_and_transform(
         spark,
         _lines(spark, data_dir),
         read_table(spark, data_dir, WEATHER_RECORDS),
