@@ -18,7 +18,7 @@ from seismolake.functions.time import (
     epoch_ms_to_timestamp,
     floor_hour,
     format_time,
-    seconds_between,
+    micros_between,
     iso_event_time,
     parse_hour_entry,
     parse_iso_time,
@@ -35,7 +35,7 @@ __all__ = [
     "epoch_ms_to_timestamp",
     "floor_hour",
     "format_time",
-    "seconds_between",
+    "micros_between",
     "is_integer_kind",
     "is_number_kind",
     "iso_event_time",

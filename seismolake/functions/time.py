@@ -69,9 +69,9 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_SECONDS_PATTERN), F.try_to_timestamp(text))
 
 
-def seconds_between(a: Column, b: Column) -> Column:
-    """Absolute distance between two timestamps in seconds (double)."""
-    return F.abs(F.unix_micros(a) - F.unix_micros(b)) / F.lit(1_000_000)
+def micros_between(a: Column, b: Column) -> Column:
+    """Absolute distance between two timestamps in microseconds (long)."""
+    return F.abs(F.unix_micros(a) - F.unix_micros(b))
 
 
 def time_bucket(t: Column, width_seconds: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.functions.geo import round_coord
-from seismolake.functions.time import epoch_ms_to_second, iso_event_time, weather_key
+from seismolake.functions.time import epoch_ms_to_second, epoch_ms_to_timestamp, iso_event_time, weather_key
 from seismolake.sources.raw_lines import arrival_date, usable_lines
 
 
@@ -42,7 +42,7 @@ def with_weather_key(events: DataFrame) -> DataFrame:
 
 def with_event_date(events: DataFrame) -> DataFrame:
     """Add ``event_date``: the UTC date of ``event_ms``."""
-    return events.withColumn("event_date", F.to_date(F.timestamp_millis(F.col("event_ms"))))
+    return events.withColumn("event_date", F.to_date(epoch_ms_to_timestamp(F.col("event_ms"))))
 
 
 def transformable_events(parsed: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def arrival_partition(parsed: DataFrame) -> DataFrame:
     """
     event_date = F.when(
         F.col("usable") & F.col("event_ms").isNotNull(),
-        F.to_date(F.timestamp_millis(F.col("event_ms"))),
+        F.to_date(epoch_ms_to_timestamp(F.col("event_ms"))),
     )
     return parsed.select(
         "line_id",

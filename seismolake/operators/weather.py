@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.functions.arrays import safe_size, shortest_size
-from seismolake.functions.time import floor_hour, parse_hour_entry
+from seismolake.functions.time import day_offset, epoch_ms_to_timestamp, floor_hour, micros_between, parse_hour_entry
 
 REQUEST_KEY = ("source", "latitude", "longitude", "request_date")
 HOURLY_FIELDS = "temperature_2m,relative_humidity_2m,wind_speed_10m"
@@ -109,8 +109,8 @@ def with_request(events: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     """Add the request each event needs: ``source`` (forecast for events dated on or
     after the day before the clock, else archive) and ``request_date``.
     Coordinates stay unrounded."""
-    event_date = F.to_date(F.timestamp_millis(F.col("event_ms")))
-    source = F.when(event_date >= F.date_sub(_as_of_date(as_of), 1), F.lit(FORECAST)).otherwise(
+    event_date = F.to_date(epoch_ms_to_timestamp(F.col("event_ms")))
+    source = F.when(event_date >= day_offset(_as_of_date(as_of), 1), F.lit(FORECAST)).otherwise(
         F.lit(ARCHIVE)
     )
     return events.withColumns({"source": source, "request_date": event_date})
@@ -147,13 +147,13 @@ def with_nearest_hour(df: DataFrame, tolerance_hours: int = MATCH_TOLERANCE_HOUR
     not ``yyyy-MM-ddTHH:mm[:ss]`` without a zone are skipped.  The closest
     entry under the tolerance wins; ties go to the lower position.
     """
-    event_hour = floor_hour(F.timestamp_millis(F.col("event_ms")))
+    event_hour = floor_hour(epoch_ms_to_timestamp(F.col("event_ms")))
     limit_us = int(tolerance_hours) * 3600 * 1_000_000
 
     def candidate(text: Column, i: Column) -> Column:
         t = parse_hour_entry(text)
         return F.struct(
-            F.abs(F.unix_micros(t) - F.unix_micros(event_hour)).alias("d"),
+            micros_between(t, event_hour).alias("d"),
             i.alias("i"),
             t.alias("t"),
         )
