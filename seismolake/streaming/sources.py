@@ -9,17 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seismolake.session import configure
-from seismolake.sources.tables import read_table
+from seismolake.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` of ``data_dir`` as a stream, with the schema of its current files."""
+    """Read table ``name`` of ``data_dir`` as a stream, with the schema of its current files.
+
+    A table stored as a folder of files is streamed as that folder.  A table
+    stored as one file is streamed from the data folder, restricted to files
+    of that name, since a file stream needs a folder to watch.
+    """
     configure(spark)
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(data_dir, name)
+    static = spark.read.parquet(path)
+    files = static.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(static.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 def trigger_options(available_now: bool, interval: str) -> dict:

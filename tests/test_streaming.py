@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -90,3 +91,23 @@ def test_daily_panel_counts_late_rows_and_survives_restart(spark):
     late.write.parquet(f"{root}/gold/part-1.parquet")
     assert run() == [("2024-01-01 00:00:00", 2, 2.0), ("2024-01-02 00:00:00", 1, None)]
     assert run() == [("2024-01-01 00:00:00", 2, 2.0), ("2024-01-02 00:00:00", 1, None)]
+
+
+def test_stream_table_reads_file_and_folder_tables(spark):
+    root = run_folder(spark, "test-stream-table")
+    batch = spark.createDataFrame([_poll(0, [feature("a")]), _poll(1, [feature("b")])], POLL_SCHEMA)
+    batch.write.parquet(f"{root}/folder/quake_feed.parquet")
+    batch.coalesce(1).write.parquet(f"{root}/tmp")
+    single = [f for f in spark.read.parquet(f"{root}/tmp").inputFiles()]
+    assert len(single) == 1
+
+    def count(data_dir, name):
+        view = "t_" + uuid.uuid4().hex
+        stream = stream_table(spark, data_dir, name)
+        q = (stream.writeStream.format("memory").queryName(view)
+             .option("checkpointLocation", f"{root}/cp-{view}").trigger(availableNow=True).start())
+        q.awaitTermination()
+        return spark.sql(f"SELECT count(*) FROM {view}").first()[0]
+
+    assert count(f"{root}/folder", "quake_feed") == 2
+    assert count(f"{root}/tmp", single[0].rsplit("/", 1)[1][: -len(".parquet")]) == 2
