@@ -49,7 +49,10 @@ def _gold_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tolerant_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_lines.tolerant_line_parse(read_table(spark, data_dir, QUAKE_LINES))
+    usable, _ = raw_lines.parse_and_quarantine(
+        spark, read_table(spark, data_dir, QUAKE_LINES), run_folder(spark, "parsed_lines")
+    )
+    return usable
 
 
 def arrival_partition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,29 +244,27 @@ def feed_window(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- enrichment runs -------------------------------------------------------
 
 
-def enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    written, _ = enrich.run_enrichment(
+def _enrich_and_report(spark: SparkSession, data_dir: str, parsed: DataFrame) -> DataFrame:
+    root = run_folder(spark, "enrich")
+    written, summary = enrich.run_enrichment(
         spark,
-        _lines(spark, data_dir),
+        parsed,
         read_table(spark, data_dir, WEATHER_RECORDS),
         read_table(spark, data_dir, WEATHER_RESPONSES),
         CLOCK,
-        run_folder(spark, "weather_store"),
+        f"{root}/weather_store",
     )
+    summary.write.parquet(f"{root}/summary")
     return written
 
 
+def enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _enrich_and_report(spark, data_dir, _lines(spark, data_dir))
+
+
 def enrich_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     day_lines = enrich.latest_day_lines(read_table(spark, data_dir, QUAKE_LINES), CLOCK)
-    written, _ = enrich.run_enrichment(
-        spark,
-        raw_lines.parse_feed_lines(day_lines),
-        read_table(spark, data_dir, WEATHER_RECORDS),
-        read_table(spark, data_dir, WEATHER_RESPONSES),
-        CLOCK,
-        run_folder(spark, "weather_store"),
-    )
-    return written
+    return _enrich_and_report(spark, data_dir, raw_lines.parse_feed_lines(day_lines))
 
 
 # ---- transform, register, check --------------------------------------------

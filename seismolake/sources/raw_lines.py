@@ -122,3 +122,26 @@ def arrival_date(file_path: Column) -> Column:
 def arrival_prefix(day: str) -> str:
     """File path prefix of one arrival day, for a filter the Parquet scan can push down."""
     return "earthquakes/" + day.replace("-", "/") + "/"
+
+
+def parse_and_quarantine(spark, lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every line once and write the result below ``path``, partitioned by
+    ``usable``: usable lines keep their parsed fields, quarantined lines keep
+    ``line_id``, their text and the reason.
+
+    Returns ``(usable rows as in tolerant_line_parse, quarantined lines)``,
+    both read back from the written table.
+    """
+    staged = parse_feed_lines(lines).select(
+        "line_id",
+        *PARSED_FIELDS,
+        F.when(~F.col("usable"), F.col("line")).alias("line"),
+        "reason",
+        "usable",
+    )
+    staged.write.partitionBy("usable").parquet(path)
+    # Partition discovery would read the flag back as text; declare the schema.
+    written = spark.read.schema(staged.schema).parquet(path)
+    usable = written.where(F.col("usable")).select("line_id", *PARSED_FIELDS)
+    quarantine = written.where(~F.col("usable")).select("line_id", "line", "reason")
+    return usable, quarantine

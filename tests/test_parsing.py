@@ -90,3 +90,15 @@ def test_weather_keys(spark):
         ("weather_data/unknown_2024-01-01T10-59-00.json", "2024-01-01T10:59:00"),
         ("weather_data/MiXed Case_2024-01-01T10-59-00.json", "2024-01-01T10:59:00.005000"),
     ]
+
+
+def test_quarantine_keeps_id_text_and_reason(spark):
+    from seismolake.session import run_folder
+    from seismolake.sources.raw_lines import parse_and_quarantine
+
+    texts = [feature("a"), "{broken", "", feature("b")]
+    usable, quarantine = parse_and_quarantine(spark, lines_df(spark, texts), run_folder(spark, "test-quarantine"))
+    assert sorted(r.id for r in usable.collect()) == ["a", "b"]
+    assert sorted((r.line_id, r.line, r.reason) for r in quarantine.collect()) == [
+        (1, "{broken", "not_object"), (2, "", "blank"),
+    ]
