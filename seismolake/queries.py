@@ -229,7 +229,9 @@ def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    delivered, _ = job_ingest(spark, read_table(spark, data_dir, QUAKE_FEED), run_folder(spark, "raw"))
+    root = run_folder(spark, "ingest")
+    delivered, summary = job_ingest(spark, read_table(spark, data_dir, QUAKE_FEED), f"{root}/raw")
+    summary.write.parquet(f"{root}/summary")
     return delivered
 
 
