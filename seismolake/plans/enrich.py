@@ -119,11 +119,10 @@ def enrichment_detail(parsed: DataFrame, records: DataFrame, responses: DataFram
     no_response, no_match, out_of_bounds, incomplete, enriched.  Columns:
     ``line_id, arrival_time, outcome`` and the record columns.
     """
-    enrichable = (
-        F.col("usable")
-        & (F.col("n_coords") >= 2)
-        & F.col("event_ms").isNotNull()
-        & (F.col("event_ms") != 0)
+    # A missing coordinates array leaves n_coords null; such a line is not enrichable.
+    enrichable = F.coalesce(
+        F.col("usable") & (F.col("n_coords") >= 2) & F.col("event_ms").isNotNull() & (F.col("event_ms") != 0),
+        F.lit(False),
     )
     lines = with_weather_key(parsed.withColumn("enrichable", enrichable)).withColumn(
         "weather_key", F.when(F.col("enrichable"), F.col("weather_key"))

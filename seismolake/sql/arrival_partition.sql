@@ -25,11 +25,11 @@ parsed AS (
         file_path,
         arrival_time,
         line,
-        json_extract_string(line, '$.id') AS id,
-        CAST(json_extract(line, '$.properties.time') AS BIGINT) AS event_ms,
-        CAST(json_extract(line, '$.properties.mag') AS DOUBLE) AS magnitude,
-        json_extract_string(line, '$.properties.place') AS place,
-        CAST(json_extract(line, '$.geometry.coordinates') AS DOUBLE[]) AS coords
+        CASE WHEN reason IS NULL THEN json_extract_string(line, '$.id') END AS id,
+        CASE WHEN reason IS NULL THEN CAST(json_extract(line, '$.properties.time') AS BIGINT) END AS event_ms,
+        CASE WHEN reason IS NULL THEN CAST(json_extract(line, '$.properties.mag') AS DOUBLE) END AS magnitude,
+        CASE WHEN reason IS NULL THEN json_extract_string(line, '$.properties.place') END AS place,
+        CASE WHEN reason IS NULL THEN CAST(json_extract(line, '$.geometry.coordinates') AS DOUBLE[]) END AS coords
     FROM classified
     WHERE reason IS NULL
 )

@@ -83,6 +83,7 @@ def test_outcomes_and_counts(spark):
         feature("zero", coords=(LON, 6.0)),                     # zero readings are valid
         feature("zerotime", time=0, coords=(LON, LAT)),         # not enrichable
         "not json",                                             # bad
+        feature("nocoords", coords=None),                       # not enrichable: no coordinates
     ]
     temps_null = [7.5] * 24
     temps_null[10] = None
@@ -96,9 +97,9 @@ def test_outcomes_and_counts(spark):
     ]
     stored = [("weather_data/stored_2024-01-01T10-59-00.json", {"quake_time": "x"})]
     outcomes, summary, records = _run(spark, texts, responses, stored)
-    assert [outcomes[i] for i in range(10)] == [
+    assert [outcomes[i] for i in range(11)] == [
         "enriched", "enriched", "skipped", "no_response", "no_match", "out_of_bounds",
-        "incomplete", "enriched", "invalid", "bad",
+        "incomplete", "enriched", "invalid", "bad", "invalid",
     ]
     assert (summary.status, summary.enriched, summary.skipped) == (200, 3, 1)
     keys = sorted(r.weather_key for r in records)
