@@ -181,3 +181,22 @@ def latest_versions_only(parsed: DataFrame) -> DataFrame:
     )
     with_id = usable.where(F.col("id").isNotNull()).join(latest, "line_id", "left_semi")
     return with_id.unionByName(usable.where(F.col("id").isNull()))
+
+
+def place_daily_activity(parsed: DataFrame) -> DataFrame:
+    """Per place (as written) and UTC event date: events, mean and peak magnitude,
+    counting each event id once at its latest version (lines without id each count).
+
+    Follows an aftershock sequence day by day.  The per-(place, date)
+    aggregate is partial first, so a swarm place collapses map-side.
+    """
+    latest = latest_versions_only(parsed).where(F.col("event_ms").isNotNull())
+    return (
+        with_event_date(latest)
+        .groupBy(F.col("place").alias("location"), "event_date")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.avg("magnitude").alias("avg_magnitude"),
+            F.max("magnitude").alias("max_magnitude"),
+        )
+    )

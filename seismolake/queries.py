@@ -393,3 +393,7 @@ def stale_gold_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.orphan_records(_lines(spark, data_dir), read_table(spark, data_dir, WEATHER_RECORDS))
+
+
+def place_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.place_daily_activity(_lines(spark, data_dir))
