@@ -91,18 +91,14 @@ def response_per_request(responses: DataFrame) -> DataFrame:
     )
 
 
-def chosen_responses(responses: DataFrame) -> DataFrame:
-    """One response per request key, carrying its hourly series.
+def chosen_response_ids(responses: DataFrame) -> DataFrame:
+    """The response id each request key resolves to (latest ``fetched_at``, then highest id).
 
-    ``max_by`` aggregates map-side, so only one series per key and map task
-    crosses the shuffle.
+    Only keys and ids go through this aggregate, so it stays a hash aggregate
+    and its shuffle carries no hourly series.
     """
     order = F.struct("fetched_at", "response_id")
-    return (
-        responses.groupBy(*REQUEST_KEY)
-        .agg(F.max_by(F.struct("response_id", "hourly"), order).alias("r"))
-        .select(*REQUEST_KEY, "r.response_id", "r.hourly")
-    )
+    return responses.groupBy(*REQUEST_KEY).agg(F.max_by("response_id", order).alias("response_id"))
 
 
 def with_request(events: DataFrame, as_of: str | dt.datetime) -> DataFrame:
@@ -134,10 +130,17 @@ def weather_requests(enrichable: DataFrame, as_of: str | dt.datetime) -> DataFra
     )
 
 
-def lookup_responses(requests: DataFrame, chosen: DataFrame, how: str = "inner") -> DataFrame:
-    """Join events carrying a request to the chosen response of that request key
-    (doubles compared exactly). ``how='left'`` keeps unanswered events."""
-    return requests.join(chosen, list(REQUEST_KEY), how)
+def lookup_responses(requests: DataFrame, responses: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach to events carrying a request the chosen response of that request key
+    (doubles compared exactly), with its hourly series. ``how='left'`` keeps
+    unanswered events.
+
+    Events first meet the small id table, then fetch the series by
+    ``response_id``: the hourly arrays are shuffled once, by response id.
+    """
+    with_id = requests.join(chosen_response_ids(responses), list(REQUEST_KEY), how)
+    series = responses.select("response_id", "hourly")
+    return with_id.join(series, "response_id", how)
 
 
 def with_nearest_hour(df: DataFrame, tolerance_hours: int = MATCH_TOLERANCE_HOURS) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from seismolake.operators.events import enrichable_events, with_weather_key
 from seismolake.operators.weather import (
     MEASURES,
-    chosen_responses,
     lookup_responses,
     with_nearest_hour,
     with_readings,
@@ -58,7 +57,7 @@ def skip_enriched(parsed: DataFrame, records: DataFrame) -> DataFrame:
 def weather_lookup(parsed: DataFrame, responses: DataFrame, as_of) -> DataFrame:
     """Enrichable lines with the response answering their request (unanswered lines drop)."""
     events = with_request(with_weather_key(enrichable_events(parsed)), as_of)
-    return lookup_responses(events, chosen_responses(responses), "inner")
+    return lookup_responses(events, responses, "inner")
 
 
 def nearest_hour_match(parsed: DataFrame, responses: DataFrame, as_of) -> DataFrame:
@@ -91,7 +90,7 @@ def enrichment_lines(parsed: DataFrame, records: DataFrame, responses: DataFrame
     choose the last line per key.
     """
     new_events = with_request(skip_enriched(parsed, records), as_of)
-    matched = with_nearest_hour(lookup_responses(new_events, chosen_responses(responses), "inner"))
+    matched = with_nearest_hour(lookup_responses(new_events, responses, "inner"))
     return _complete(with_readings(matched)).select(
         "line_id", "arrival_time", *_record_columns()
     )
@@ -137,7 +136,7 @@ def enrichment_detail(parsed: DataFrame, records: DataFrame, responses: DataFram
         }
     )
     looked_up = with_readings(
-        with_nearest_hour(lookup_responses(lines, chosen_responses(responses), "left"))
+        with_nearest_hour(lookup_responses(lines, responses, "left"))
     )
     readings_present = F.col("quake_time_text").isNotNull() & F.col("latitude").isNotNull() & F.col(
         "longitude"

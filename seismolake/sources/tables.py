@@ -26,9 +26,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry JSON text or hourly series: parsing them is CPU work
-# worth spreading over all cores even when the files are few.
-PARSE_HEAVY = (QUAKE_LINES, WEATHER_RESPONSES, WEATHER_RECORDS, QUAKE_FEED)
+# Tables whose rows carry JSON text: parsing them is CPU work worth spreading
+# over all cores even when the files are few.
+PARSE_HEAVY = (QUAKE_LINES, WEATHER_RECORDS, QUAKE_FEED)
 
 
 def spread(df: DataFrame) -> DataFrame:
