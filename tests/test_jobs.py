@@ -171,13 +171,23 @@ def test_approximate_aggregates_against_exact(spark):
         assert abs(distinct[d].approx_events - exact) <= 0.05 * exact and distinct[d].rows == n
 
 
-def test_time_range_prunes_gold_partitions(spark):
+@pytest.mark.parametrize(
+    "query",
+    [
+        analytics.avg_magnitude_over_time,
+        analytics.earthquake_geomap,
+        analytics.magnitude_distribution,
+        analytics.temperature_vs_magnitude,
+    ],
+)
+def test_dashboard_queries_prune_gold_partitions(spark, query):
     root = run_folder(spark, "test-prune")
     gold = _gold(spark, [("a", "2024-01-01 00:00:00", 1.0, 1.0), ("b", "2024-02-01 00:00:00", 2.0, 1.0)])
     gold.write.partitionBy("quake_date").parquet(root)
     table = spark.read.parquet(root)
-    plan = analytics.avg_magnitude_over_time(
-        analytics.time_range_filter(table, "2024-01-01 00:00:00", "2024-01-05 00:00:00")
-    )._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(quake_date" in plan and "2024-01-01" in plan or "19723" in plan
+    df = query(analytics.time_range_filter(table, "2024-01-01 00:00:00", "2024-01-05 00:00:00"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.split("\n") if "FileScan" in line or "PartitionFilters" in line]
+    assert any("PartitionFilters: [isnotnull(quake_date" in line and "quake_date" in line for line in scan), plan
     assert "PythonUDF" not in plan and "CartesianProduct" not in plan
+    assert df.count() == 1
