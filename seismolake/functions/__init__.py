@@ -23,6 +23,7 @@ from seismolake.functions.time import (
     parse_hour_entry,
     parse_iso_time,
     time_bucket,
+    utc_timestamp,
     weather_key,
 )
 
@@ -48,5 +49,6 @@ __all__ = [
     "safe_size",
     "shortest_size",
     "time_bucket",
+    "utc_timestamp",
     "weather_key",
 ]

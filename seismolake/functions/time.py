@@ -13,6 +13,16 @@ ISO_SECONDS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 WEATHER_KEY_PREFIX = "weather_data/"
 
 
+def utc_timestamp(value) -> Column:
+    """A timestamp literal for a naive UTC datetime or ISO text.
+
+    Built from text and cast in the session zone (UTC), so it does not depend
+    on the local zone of the Python process.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp")
+
+
 def epoch_ms_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds to a UTC timestamp, keeping the milliseconds."""
     return F.timestamp_millis(ms)

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seismolake.functions.time import time_bucket
+from seismolake.functions.time import time_bucket, utc_timestamp
 
 DEFAULT_RANGE_DAYS = 30
 GOLD_COLUMNS = (
@@ -53,8 +53,8 @@ def time_range_filter(gold: DataFrame, start, end) -> DataFrame:
     return gold.where(
         (F.col("quake_date") >= F.lit(start_ts.date()))
         & (F.col("quake_date") <= F.lit(end_ts.date()))
-        & (t >= F.lit(start_ts))
-        & (t <= F.lit(end_ts))
+        & (t >= utc_timestamp(start_ts))
+        & (t <= utc_timestamp(end_ts))
     )
 
 

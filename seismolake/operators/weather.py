@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.functions.arrays import safe_size, shortest_size
-from seismolake.functions.time import day_offset, epoch_ms_to_timestamp, floor_hour, micros_between, parse_hour_entry
+from seismolake.functions.time import (
+    day_offset,
+    epoch_ms_to_timestamp,
+    floor_hour,
+    micros_between,
+    parse_hour_entry,
+    utc_timestamp,
+)
 
 REQUEST_KEY = ("source", "latitude", "longitude", "request_date")
 HOURLY_FIELDS = "temperature_2m,relative_humidity_2m,wind_speed_10m"
@@ -28,7 +35,7 @@ MATCH_TOLERANCE_HOURS = 999
 
 
 def _as_of_date(as_of: str | dt.datetime) -> Column:
-    return F.to_date(F.lit(str(as_of)).cast("timestamp"))
+    return F.to_date(utc_timestamp(as_of))
 
 
 def _hourly(name: str) -> Column:

@@ -90,13 +90,15 @@ def daily_cycle(
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
+    from seismolake.functions.time import utc_timestamp
     from seismolake.plans.enrich import latest_day_lines
     from seismolake.plans.ingest import job_ingest
     from seismolake.sources.raw_lines import parse_feed_lines
 
     clock = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
     day_polls = polls.where(
-        (F.col("requested_at") > F.lit(clock - dt.timedelta(days=1))) & (F.col("requested_at") <= F.lit(clock))
+        (F.col("requested_at") > utc_timestamp(clock - dt.timedelta(days=1)))
+        & (F.col("requested_at") <= utc_timestamp(clock))
     )
     delivered, ingest = job_ingest(spark, day_polls, raw_path)
     ingested = delivered.count()

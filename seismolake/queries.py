@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seismolake.functions.time import utc_timestamp
 from seismolake.operators import analytics, coverage, events, quality, weather
 from seismolake.plans import enrich, transform, workflow
 from seismolake.plans.ingest import job_ingest
@@ -299,7 +300,7 @@ def processed_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, WEATHER_RECORDS)
     path = run_folder(spark, "processed")
     for cutoff in (dt.datetime(2026, 3, 1), dt.datetime(2026, 2, 1)):
-        batch = raw_lines.parse_feed_lines(lines.where(lines["arrival_time"] < F.lit(cutoff)))
+        batch = raw_lines.parse_feed_lines(lines.where(lines["arrival_time"] < utc_timestamp(cutoff)))
         transform.write_processed(transform.processed_rows(batch, records), path)
     return transform.read_processed(spark, path)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seismolake.functions.json import is_integer_kind, json_kind, looks_like_object, parse_json_text
+from seismolake.functions.time import utc_timestamp
 
 OK_STATUS = 200
 NO_CONTENT = 204
@@ -80,7 +81,7 @@ def feature_explode(polls: DataFrame) -> DataFrame:
 
 def feed_window(features: DataFrame, as_of, lookback_hours: int = 24) -> DataFrame:
     """Features whose event time lies in ``[as_of - lookback, as_of]``, bounds in whole seconds."""
-    end = F.unix_seconds(F.lit(str(as_of)).cast("timestamp"))
+    end = F.unix_seconds(utc_timestamp(as_of))
     lo = (end - F.lit(lookback_hours * 3600)) * 1000
     hi = end * 1000
     return features.where(F.col("event_ms").between(lo, hi)).select(
