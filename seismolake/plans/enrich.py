@@ -6,9 +6,10 @@ nearest the event's hour and builds a six-field record.  A line without a
 response, without a match, with a match beyond the shortest measure array or
 with a null reading there yields no record and is not retried within the run.
 
-Shuffles: one for the stored-key anti join, one to reduce responses to one
-per request key (the join to it reuses that partitioning), and one to keep a
-single record per key.  Nothing is collected to the driver.
+Shuffles: one for the stored-key anti join; a small one that picks one
+response id per request key (keys and ids only); one that brings events to
+their hourly series by response id, so the series move once; and one to
+keep a single record per key.  Nothing is collected to the driver.
 """
 
 from __future__ import annotations
