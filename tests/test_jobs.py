@@ -4,7 +4,6 @@ import datetime as dt
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from seismolake.operators import analytics
 from seismolake.operators.quality import QualityError, quality_report
