@@ -152,16 +152,27 @@ def weather_keys(parsed: DataFrame) -> DataFrame:
 
 def repeated_keys(parsed: DataFrame) -> DataFrame:
     """Weather keys that two or more enrichable lines share, with how many distinct
-    texts and coordinates they carry: one run counts each line but stores one record."""
+    texts and coordinates they carry: one run counts each line but stores one record.
+
+    Keys with several lines are found first with a plain count; only their
+    lines go through the distinct counts, so the line texts of the many
+    single-line keys are never expanded or shuffled for them.
+    """
+    keyed = with_weather_key(enrichable_events(parsed))
+    shared = (
+        keyed.groupBy("weather_key")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("weather_key")
+    )
     return (
-        with_weather_key(enrichable_events(parsed))
+        keyed.join(shared, "weather_key", "left_semi")
         .groupBy("weather_key")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_distinct("line").alias("distinct_texts"),
             F.count_distinct(F.struct("longitude", "latitude")).alias("distinct_coordinates"),
         )
-        .where(F.col("lines") >= 2)
     )
 
 
