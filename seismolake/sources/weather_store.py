@@ -11,7 +11,7 @@ per record.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,17 +42,34 @@ def record_body(records: DataFrame) -> DataFrame:
     )
 
 
+# Keys end in the event second: weather_data/<id>_<yyyy-MM-dd>T<HH-mm-ss>.json
+_KEY_DATE_PATTERN = r"_(\d{4}-\d{2}-\d{2})T\d{2}-\d{2}-\d{2}\.json$"
+
+
+def key_date(object_key: Column) -> Column:
+    """The event date text (yyyy-MM-dd) inside a weather key; empty when the key has another shape."""
+    return F.regexp_extract(object_key, _KEY_DATE_PATTERN, 1)
+
+
 def store_records(records: DataFrame, store_path: str) -> None:
-    """Append enrichment records to a store folder (one row per weather key)."""
-    record_body(records).write.mode("append").parquet(store_path)
+    """Append enrichment records to a store folder (one row per weather key),
+    partitioned by the event date in the key so key lookups can skip dates."""
+    rows = record_body(records).withColumn("key_date", key_date(F.col("object_key")))
+    rows.write.mode("append").partitionBy("key_date").parquet(store_path)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """Rows of a store folder; a store that was never written reads as empty."""
+    return read_store_with_dates(spark, store_path).select(*STORE_SCHEMA.names)
+
+
+def read_store_with_dates(spark: SparkSession, store_path: str) -> DataFrame:
+    """Store rows with their ``key_date`` partition column."""
+    schema = T.StructType([*STORE_SCHEMA.fields, T.StructField("key_date", T.StringType())])
     try:
-        return spark.read.schema(STORE_SCHEMA).parquet(store_path)
+        return spark.read.schema(schema).parquet(store_path)
     except AnalysisException:
-        return spark.createDataFrame([], STORE_SCHEMA)
+        return spark.createDataFrame([], schema)
 
 
 def stored_records(base: DataFrame, spark: SparkSession, store_path: str) -> DataFrame:

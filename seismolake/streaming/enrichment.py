@@ -3,20 +3,46 @@
 The key state is the record store itself: each micro-batch anti-joins its
 lines against the landed records plus everything the store holds, so keys
 never expire and a replayed batch finds its own records and adds nothing.
-A store that does not exist yet counts as no stored keys.
+A store that does not exist yet counts as no stored keys.  The store is
+partitioned by the event date in each key, and a micro-batch only reads the
+keys and responses of its own event dates.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seismolake.operators.events import enrichable_events, with_event_date
 from seismolake.plans.enrich import enrich_weather
 from seismolake.sources.raw_lines import parse_feed_lines
-from seismolake.sources.weather_store import read_store, store_records
+from seismolake.sources.weather_store import key_date, read_store_with_dates, store_records
 from seismolake.streaming.sources import trigger_options
 
 
+def batch_dates(parsed: DataFrame) -> DataFrame:
+    """Distinct event dates (yyyy-MM-dd) of a batch's enrichable lines.
+
+    Dates are bounded by the calendar span of the data, not by its volume,
+    so this table is safe to broadcast.
+    """
+    return (
+        with_event_date(enrichable_events(parsed))
+        .select(F.date_format("event_date", "yyyy-MM-dd").alias("key_date"))
+        .distinct()
+    )
+
+
+def stored_keys_for(dates: DataFrame, landed_records: DataFrame, spark, store_path: str) -> DataFrame:
+    """Stored keys whose event date is among ``dates``: landed records filtered before
+    any shuffle, and store partitions of those dates only."""
+    landed = landed_records.select("object_key").withColumn("key_date", key_date(F.col("object_key")))
+    written = read_store_with_dates(spark, store_path).select("object_key", "key_date")
+    keys = landed.unionByName(written)
+    return keys.join(F.broadcast(dates), "key_date", "left_semi").select("object_key")
+
+
 def stream_incremental_enrich(
     lines: DataFrame,
     responses: DataFrame,
@@ -27,13 +53,23 @@ def stream_incremental_enrich(
     available_now: bool = False,
     interval: str = "60 seconds",
 ) -> StreamingQuery:
-    """Start enriching a stream of landed lines into the store at ``store_path``."""
+    """Start enriching a stream of landed lines into the store at ``store_path``.
+
+    Each micro-batch looks up only the stored keys and the responses of the
+    event dates it contains, so its work follows the batch, not the whole
+    history.  Keys embed the event date and responses carry the request
+    date, which is the event date, so the narrowing is exact.
+    """
     spark = lines.sparkSession
 
     def enrich_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = landed_records.select("object_key").unionByName(read_store(spark, store_path).select("object_key"))
-        records = enrich_weather(parse_feed_lines(batch), stored, responses, as_of)
-        store_records(records, store_path)
+        parsed = parse_feed_lines(batch)
+        dates = batch_dates(parsed)
+        stored = stored_keys_for(dates, landed_records, spark, store_path)
+        day_responses = responses.join(
+            F.broadcast(dates.select(F.to_date("key_date").alias("request_date"))), "request_date", "left_semi"
+        )
+        store_records(enrich_weather(parsed, stored, day_responses, as_of), store_path)
 
     return (
         lines.writeStream.foreachBatch(enrich_batch)
