@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.operators.events import enrichable_events, with_weather_key
+from seismolake.operators.events import enrichable_events, with_event_date, with_weather_key
 from seismolake.operators.weather import (
     MEASURES,
     lookup_responses,
@@ -229,6 +229,40 @@ def input_inventory(lines: DataFrame, records: DataFrame, as_of) -> DataFrame:
     return agg.select("existing_keys", event_files.cast("long").alias("event_files"), "chosen_date")
 
 
+def event_days(parsed: DataFrame) -> list[str]:
+    """Distinct event dates (yyyy-MM-dd) of the enrichable lines.
+
+    The list has at most one entry per calendar day in the data, however many
+    lines there are, so it is planning input, not data: it becomes literal
+    filters that prune store partitions and reach the Parquet scans.
+    """
+    days = (
+        with_event_date(enrichable_events(parsed))
+        .select(F.date_format("event_date", "yyyy-MM-dd").alias("key_date"))
+        .distinct()
+    )
+    return sorted(r.key_date for r in days.collect())
+
+
+def records_of_dates(records: DataFrame, days: list[str]) -> DataFrame:
+    """Stored keys whose embedded event date is one of ``days``.
+
+    Exact for the anti join: an event's key always embeds its own event date.
+    A ``key_date`` column already on ``records`` (the store's partition
+    column) is filtered directly, which prunes store partitions.
+    """
+    from seismolake.sources.weather_store import key_date
+
+    if "key_date" in records.columns:
+        return records.where(F.col("key_date").isin(days)).select("object_key")
+    return records.where(key_date(F.col("object_key")).isin(days)).select("object_key")
+
+
+def responses_of_dates(responses: DataFrame, days: list[str]) -> DataFrame:
+    """Responses requested for one of ``days`` (a request date is its event's date)."""
+    return responses.where(F.col("request_date").isin([dt.date.fromisoformat(d) for d in days]))
+
+
 def run_enrichment(
     spark,
     parsed: DataFrame,
@@ -236,6 +270,7 @@ def run_enrichment(
     responses: DataFrame,
     as_of,
     store_path: str,
+    narrow_to_event_dates: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """One enrichment run: store the new records (one per key) in ``store_path``
     and return ``(new records read back from the store, run summary)``.
@@ -245,10 +280,18 @@ def run_enrichment(
     Parquet table in a run folder of the shared checkpoint folder; both the
     stored records and the summary are read from it, so the lines are parsed
     and matched once and a lost executor never forces a re-match.
+
+    ``narrow_to_event_dates`` restricts the stored keys and responses to the
+    event dates of the lines first: worth it when the lines are one day's
+    arrivals and the history is long.
     """
     from seismolake.session import run_folder
     from seismolake.sources.weather_store import read_store, store_records, weather_record_scan
 
+    if narrow_to_event_dates:
+        days = event_days(parsed)
+        records = records_of_dates(records, days)
+        responses = responses_of_dates(responses, days)
     staging = run_folder(spark, "enrich_lines")
     enrichment_detail(parsed, records, responses, as_of).write.parquet(staging)
     detail = spark.read.parquet(staging)

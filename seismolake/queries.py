@@ -246,7 +246,7 @@ def feed_window(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- enrichment runs -------------------------------------------------------
 
 
-def _enrich_and_report(spark: SparkSession, data_dir: str, parsed: DataFrame) -> DataFrame:
+def _enrich_and_report(spark: SparkSession, data_dir: str, parsed: DataFrame, one_day: bool = False) -> DataFrame:
     root = run_folder(spark, "enrich")
     written, summary = enrich.run_enrichment(
         spark,
@@ -255,6 +255,7 @@ def _enrich_and_report(spark: SparkSession, data_dir: str, parsed: DataFrame) ->
         read_table(spark, data_dir, WEATHER_RESPONSES),
         CLOCK,
         f"{root}/weather_store",
+        narrow_to_event_dates=one_day,
     )
     summary.write.parquet(f"{root}/summary")
     return written
@@ -266,7 +267,7 @@ def enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     day_lines = enrich.latest_day_lines(read_table(spark, data_dir, QUAKE_LINES), CLOCK)
-    return _enrich_and_report(spark, data_dir, raw_lines.parse_feed_lines(day_lines))
+    return _enrich_and_report(spark, data_dir, raw_lines.parse_feed_lines(day_lines), one_day=True)
 
 
 # ---- transform, register, check --------------------------------------------

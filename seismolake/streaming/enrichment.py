@@ -11,38 +11,14 @@ keys and responses of its own event dates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seismolake.operators.events import enrichable_events, with_event_date
-from seismolake.plans.enrich import enrich_weather
+from seismolake.plans.enrich import enrich_weather, event_days, records_of_dates, responses_of_dates
 from seismolake.sources.raw_lines import parse_feed_lines
-from seismolake.sources.weather_store import key_date, read_store_with_dates, store_records
+from seismolake.sources.weather_store import read_store_with_dates, store_records
 from seismolake.streaming.sources import trigger_options
 
 
-def batch_dates(parsed: DataFrame) -> DataFrame:
-    """Distinct event dates (yyyy-MM-dd) of a batch's enrichable lines.
-
-    Dates are bounded by the calendar span of the data, not by its volume,
-    so this table is safe to broadcast.
-    """
-    return (
-        with_event_date(enrichable_events(parsed))
-        .select(F.date_format("event_date", "yyyy-MM-dd").alias("key_date"))
-        .distinct()
-    )
-
-
-def stored_keys_for(dates: DataFrame, landed_records: DataFrame, spark, store_path: str) -> DataFrame:
-    """Stored keys whose event date is among ``dates``: landed records filtered before
-    any shuffle, and store partitions of those dates only."""
-    landed = landed_records.select("object_key").withColumn("key_date", key_date(F.col("object_key")))
-    written = read_store_with_dates(spark, store_path).select("object_key", "key_date")
-    keys = landed.unionByName(written)
-    return keys.join(F.broadcast(dates), "key_date", "left_semi").select("object_key")
-
-
 def stream_incremental_enrich(
     lines: DataFrame,
     responses: DataFrame,
@@ -63,13 +39,18 @@ def stream_incremental_enrich(
     spark = lines.sparkSession
 
     def enrich_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed_lines(batch)
-        dates = batch_dates(parsed)
-        stored = stored_keys_for(dates, landed_records, spark, store_path)
-        day_responses = responses.join(
-            F.broadcast(dates.select(F.to_date("key_date").alias("request_date"))), "request_date", "left_semi"
-        )
-        store_records(enrich_weather(parsed, stored, day_responses, as_of), store_path)
+        # The batch is read twice (its event days, then its lines); cache it so
+        # the source files are read and parsed once.  A lost cache is recomputed.
+        parsed = parse_feed_lines(batch).persist()
+        try:
+            days = event_days(parsed)
+            landed = records_of_dates(landed_records, days)
+            written = records_of_dates(read_store_with_dates(spark, store_path), days)
+            stored = landed.unionByName(written)
+            records = enrich_weather(parsed, stored, responses_of_dates(responses, days), as_of)
+            store_records(records, store_path)
+        finally:
+            parsed.unpersist()
 
     return (
         lines.writeStream.foreachBatch(enrich_batch)
