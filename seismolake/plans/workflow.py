@@ -103,7 +103,9 @@ def daily_cycle(
     delivered, ingest = job_ingest(spark, day_polls, raw_path)
     ingested = delivered.count()
     day_lines = parse_feed_lines(latest_day_lines(lines, clock))
-    _, summary = run_enrichment(spark, day_lines, records, responses, clock, store_path)
+    _, summary = run_enrichment(
+        spark, day_lines, records, responses, clock, store_path, narrow_to_event_dates=True
+    )
     enriched = summary.first()
     all_records = records.select("object_key", "written_at", "body").unionByName(read_store(spark, store_path))
     result = raw_to_gold(spark, parse_feed_lines(lines), all_records, target)
