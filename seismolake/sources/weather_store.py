@@ -55,7 +55,8 @@ def store_records(records: DataFrame, store_path: str) -> None:
     """Append enrichment records to a store folder (one row per weather key),
     partitioned by the event date in the key so key lookups can skip dates."""
     rows = record_body(records).withColumn("key_date", key_date(F.col("object_key")))
-    rows.write.mode("append").partitionBy("key_date").parquet(store_path)
+    # Rebalance by date first, so each date folder gets few files rather than one per task.
+    rows.hint("rebalance", "key_date").write.mode("append").partitionBy("key_date").parquet(store_path)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
