@@ -11,6 +11,7 @@ def _reasons(spark, texts):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up delivery faults: blanks, a truncated line, an error page and wrong field types.
     texts = [
         feature(),
         "",
