@@ -197,3 +197,22 @@ def with_readings(df: DataFrame) -> DataFrame:
             **{m: F.when(in_bounds, F.get(_hourly(m), F.col("match_index"))) for m in MEASURES},
         }
     )
+
+
+def request_routing_health(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per request date: distinct requests routed to forecast and to archive, and how
+    many of each a landed response answers (same source, coordinates and date).
+
+    Responses are reduced to their distinct keys before the semi join, so the
+    hourly series are never read.
+    """
+    keys = responses.select(*REQUEST_KEY).distinct().withColumn("_answered", F.lit(True))
+    joined = requests.select(*REQUEST_KEY).join(keys, list(REQUEST_KEY), "left")
+    is_forecast = F.col("source") == F.lit(FORECAST)
+    answered = F.col("_answered").isNotNull()
+    return joined.groupBy("request_date").agg(
+        F.count_if(is_forecast).alias("forecast_requests"),
+        F.count_if(is_forecast & answered).alias("forecast_answered"),
+        F.count_if(~is_forecast).alias("archive_requests"),
+        F.count_if(~is_forecast & answered).alias("archive_answered"),
+    )

@@ -398,3 +398,8 @@ def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.place_daily_activity(_lines(spark, data_dir))
+
+
+def request_routing_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = weather.weather_requests(events.enrichable_events(_lines(spark, data_dir)), CLOCK)
+    return weather.request_routing_health(requests, read_table(spark, data_dir, WEATHER_RESPONSES))
