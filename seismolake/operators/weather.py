@@ -2,8 +2,8 @@
 
 A landed response answers one request ``(source, latitude, longitude,
 request_date)`` with four parallel hourly arrays.  The enrichment reads the
-request each event needs, joins it to one chosen response per request key,
-and picks the series position closest to the event's hour -- all with
+request each event needs, finds the one chosen response of that request
+key, fetches its series by response id, and picks the series position closest to the event's hour -- all with
 built-in higher-order array functions, so a series is never exploded to rows
 unless a query asks for rows.
 """
@@ -101,8 +101,9 @@ def response_per_request(responses: DataFrame) -> DataFrame:
 def chosen_response_ids(responses: DataFrame) -> DataFrame:
     """The response id each request key resolves to (latest ``fetched_at``, then highest id).
 
-    Only keys and ids go through this aggregate, so it stays a hash aggregate
-    and its shuffle carries no hourly series.
+    Only keys, fetch times and ids go through this aggregate (a sort-based one,
+    since the ordering is a struct), so its shuffle and sort carry no hourly
+    series.
     """
     order = F.struct("fetched_at", "response_id")
     return responses.groupBy(*REQUEST_KEY).agg(F.max_by("response_id", order).alias("response_id"))
