@@ -7,6 +7,7 @@ JSON text, and files the lines by arrival (poll) date.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,7 +130,8 @@ def read_delivery(spark, path: str) -> DataFrame:
             .schema(T.StructType([T.StructField("value", T.StringType())]))
             .text(path)
         )
-    except Exception:
+    except AnalysisException:
+        # Nothing delivered yet: the folder does not exist.
         return spark.createDataFrame([], FEED_ROW_SCHEMA)
     v = parse_json_text(F.col("value"))
     staged = raw.select(v.alias("_v"))
