@@ -217,3 +217,19 @@ def request_routing_health(requests: DataFrame, responses: DataFrame) -> DataFra
         F.count_if(~is_forecast).alias("archive_requests"),
         F.count_if(~is_forecast & answered).alias("archive_answered"),
     )
+
+
+def match_distance_profile(matched: DataFrame) -> DataFrame:
+    """Per source and request date: matches, and how many landed on the event's own
+    hour, one hour off, or further, with the largest distance seen.
+
+    Shows how often a neighbouring hour stands in for a missing one.
+    """
+    d = F.col("distance_hours")
+    return matched.groupBy("source", "request_date").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(d == 0).alias("same_hour"),
+        F.count_if(d == 1).alias("one_hour_off"),
+        F.count_if(d > 1).alias("further"),
+        F.max(d).alias("max_distance_hours"),
+    )

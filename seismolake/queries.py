@@ -403,3 +403,10 @@ def place_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_routing_health(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = weather.weather_requests(events.enrichable_events(_lines(spark, data_dir)), CLOCK)
     return weather.request_routing_health(requests, read_table(spark, data_dir, WEATHER_RESPONSES))
+
+
+def match_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    matched = enrich.nearest_hour_match(
+        _lines(spark, data_dir), read_table(spark, data_dir, WEATHER_RESPONSES), CLOCK
+    )
+    return weather.match_distance_profile(matched)

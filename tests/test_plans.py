@@ -16,7 +16,7 @@ READ_ONLY = [
     "magnitude_distribution_merged", "temperature_vs_magnitude", "temperature_magnitude_correlation",
     "most_recent_quakes", "daily_magnitude_quantiles_approx", "distinct_events_per_day_approx",
     "gold_partitions", "gold_quality_report", "ingest_summary", "feed_window", "processed_latest_versions",
-    "stale_gold_magnitudes", "orphan_records", "place_daily_activity", "request_routing_health",
+    "stale_gold_magnitudes", "orphan_records", "place_daily_activity", "request_routing_health", "match_distance_profile",
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 
