@@ -14,6 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 _SESSION_SETTINGS = {
@@ -43,15 +44,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local-mode session may fall back to a fresh temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except (PySparkNotImplementedError, PySparkAttributeError):
+        context = None
+    if context is not None:
+        root = context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; a cluster session must name a shared folder"
             )
         root = tempfile.mkdtemp(prefix="seismolake-")
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 from seismolake.session import configure
@@ -38,10 +39,13 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs already have many more splits than cores and are returned
     unchanged, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (PySparkNotImplementedError, PySparkAttributeError):
+        # A Spark Connect session exposes neither; leave the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
