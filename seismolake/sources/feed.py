@@ -56,27 +56,40 @@ def ingest_summary(polls: DataFrame) -> DataFrame:
     )
 
 
+def _feature_fields(text: F.Column) -> list:
+    """``feature_id`` and integer-only ``event_ms`` read from a feature's JSON text."""
+    v = parse_json_text(text)
+    time_kind = json_kind(v, "$.properties.time")
+    return [
+        F.try_variant_get(v, "$.id", "string").alias("feature_id"),
+        F.when(is_integer_kind(time_kind), F.try_variant_get(v, "$.properties.time", "bigint")).alias(
+            "event_ms"
+        ),
+    ]
+
+
 def feature_explode(polls: DataFrame) -> DataFrame:
     """One row per feature of every successful poll: ``poll_id, position, ingest_date,
     feature_id, event_ms, feature`` (the feature as JSON text, nulls kept).
 
     Features are not validated or deduplicated: the same event in two polls
-    gives two rows.  ``event_ms`` is null unless ``properties.time`` is an integer.
+    gives two rows.  ``event_ms`` is null unless ``properties.time`` is an
+    integer.  The feature text comes from the JSON reader's string view of
+    each array element, so unknown fields and nulls pass through and numbers
+    keep their decimal form (``62.0`` stays ``62.0``).
     """
+    texts = F.from_json(F.col("body"), "features array<string>").getField("features")
     staged = _parsed_polls(polls).select(
-        "poll_id", F.to_date(F.col("requested_at")).alias("ingest_date"), F.posexplode("_features")
+        "poll_id",
+        F.to_date(F.col("requested_at")).alias("ingest_date"),
+        F.posexplode(F.when(F.col("_features").isNotNull(), texts)),
     )
-    e = F.col("col")
-    time_kind = json_kind(e, "$.properties.time")
     return staged.select(
         "poll_id",
         F.col("pos").cast("int").alias("position"),
         "ingest_date",
-        F.try_variant_get(e, "$.id", "string").alias("feature_id"),
-        F.when(is_integer_kind(time_kind), F.try_variant_get(e, "$.properties.time", "bigint")).alias(
-            "event_ms"
-        ),
-        F.to_json(e).alias("feature"),
+        *_feature_fields(F.col("col")),
+        F.col("col").alias("feature"),
     )
 
 
@@ -91,15 +104,18 @@ def feed_window(features: DataFrame, as_of, lookback_hours: int = 24) -> DataFra
 
 
 def delivery_lines(features: DataFrame) -> DataFrame:
-    """One JSON line per feature: the whole feature nested with its poll and position,
-    plus the ``yyyy``/``MM``/``dd`` folder columns of its arrival date."""
-    line = F.to_json(
-        F.struct(
-            F.col("poll_id"),
-            F.col("position"),
-            F.col("ingest_date").cast("string").alias("ingest_date"),
-            F.parse_json(F.col("feature")).alias("feature"),
-        )
+    """One JSON line per feature: the whole feature text embedded as is, with its poll,
+    position and arrival date, plus the ``yyyy``/``MM``/``dd`` folder columns."""
+    line = F.concat(
+        F.lit('{"poll_id":'),
+        F.col("poll_id").cast("string"),
+        F.lit(',"position":'),
+        F.col("position").cast("string"),
+        F.lit(',"ingest_date":"'),
+        F.col("ingest_date").cast("string"),
+        F.lit('","feature":'),
+        F.col("feature"),
+        F.lit("}"),
     )
     return features.select(
         line.alias("value"),
@@ -133,17 +149,15 @@ def read_delivery(spark, path: str) -> DataFrame:
     except AnalysisException:
         # Nothing delivered yet: the folder does not exist.
         return spark.createDataFrame([], FEED_ROW_SCHEMA)
-    v = parse_json_text(F.col("value"))
-    staged = raw.select(v.alias("_v"))
-    feature = F.variant_get(F.col("_v"), "$.feature", "variant")
-    time_kind = json_kind(feature, "$.properties.time")
+    fields = F.from_json(
+        F.col("value"), "poll_id bigint, position int, ingest_date string, feature string"
+    ).alias("_d")
+    staged = raw.select(fields)
+    feature = F.col("_d.feature")
     return staged.select(
-        F.variant_get(F.col("_v"), "$.poll_id", "bigint").alias("poll_id"),
-        F.variant_get(F.col("_v"), "$.position", "int").alias("position"),
-        F.to_date(F.variant_get(F.col("_v"), "$.ingest_date", "string")).alias("ingest_date"),
-        F.try_variant_get(feature, "$.id", "string").alias("feature_id"),
-        F.when(is_integer_kind(time_kind), F.try_variant_get(feature, "$.properties.time", "bigint")).alias(
-            "event_ms"
-        ),
-        F.to_json(feature).alias("feature"),
+        F.col("_d.poll_id").alias("poll_id"),
+        F.col("_d.position").alias("position"),
+        F.to_date(F.col("_d.ingest_date")).alias("ingest_date"),
+        *_feature_fields(feature),
+        feature.alias("feature"),
     )

@@ -71,7 +71,11 @@ def test_ingest_feed_round_trips_every_feature(spark, duck_factory):
     folder = sf_dir("0.1")
     expected = _feed_expected(duck_factory(folder), folder)
     assert expected
-    assert _feed_actual(q.ingest_feed(spark, folder).collect()) == expected
+    actual = _feed_actual(q.ingest_feed(spark, folder).collect())
+    assert actual == expected
+    # Even the canonical text agrees: numbers keep their decimal form (62.0 stays 62.0).
+    canonical = [json.dumps(r[5], sort_keys=True) for r in actual]
+    assert canonical == [json.dumps(r[5], sort_keys=True) for r in expected]
 
 
 def test_stream_delivery_equals_batch_ingest(spark):
