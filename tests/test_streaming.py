@@ -111,3 +111,22 @@ def test_stream_table_reads_file_and_folder_tables(spark):
 
     assert count(f"{root}/folder", "quake_feed") == 2
     assert count(f"{root}/tmp", single[0].rsplit("/", 1)[1][: -len(".parquet")]) == 2
+
+
+def test_ingest_statuses_and_rows(spark):
+    from seismolake.sources.feed import ingest_summary
+
+    rows = [
+        _poll(0, [feature("a"), feature("b")]),
+        _poll(1, []),
+        (2, dt.datetime(2024, 1, 3), "a", "b", 200, '{"type":"FeatureCollection","metadata":{}}'),
+        (3, dt.datetime(2024, 1, 4), "a", "b", 503, '{"error":"unavailable"}'),
+        (4, dt.datetime(2024, 1, 5), "a", "b", 200, '{"type":"FeatureCollection","features":[{"id":"x"'),
+        (5, dt.datetime(2024, 1, 6), "a", "b", 200, '{"type":"FeatureCollection","features":null}'),
+    ]
+    polls = spark.createDataFrame(rows, POLL_SCHEMA)
+    summary = {r.poll_id: (r.status, r.ingested) for r in ingest_summary(polls).collect()}
+    assert summary == {0: (200, 2), 1: (204, 0), 2: (204, 0), 3: (500, 0), 4: (500, 0), 5: (204, 0)}
+    features = feature_explode(polls).collect()
+    assert sorted((r.poll_id, r.position, r.feature_id) for r in features) == [(0, 0, "a"), (0, 1, "b")]
+    assert sum(v[1] for v in summary.values()) == len(features)
