@@ -182,3 +182,25 @@ def test_nearest_hour_equals_brute_force(spark, series, minute):
     )
     got = {r.line_id: r.match_index for r in with_nearest_hour(df).collect()}
     assert got == {i: _brute_force(times, event_ms) for i, times in enumerate(series)}
+
+
+def test_narrowing_to_event_days_changes_nothing(spark):
+    from seismolake import queries
+    from seismolake.plans.enrich import run_enrichment
+    from seismolake.session import run_folder
+    from seismolake.sources.tables import read_table
+    from tests.conftest import sf_dir
+
+    folder = sf_dir("0.01")
+    day_lines = parse_feed_lines(latest_day_lines(read_table(spark, folder, "quake_lines"), queries.CLOCK))
+    records = read_table(spark, folder, "weather_records")
+    responses = read_table(spark, folder, "weather_responses")
+    results = []
+    for narrow in (False, True):
+        written, summary = run_enrichment(
+            spark, day_lines, records, responses, queries.CLOCK, run_folder(spark, "test-narrow"),
+            narrow_to_event_dates=narrow,
+        )
+        results.append((sorted(map(tuple, written.collect())), tuple(summary.first())))
+    assert results[0] == results[1]
+    assert results[0][0]
