@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seismolake.llm import byte_bpe, decontamination, quality
+from seismolake.llm import byte_bpe, decontamination, near_duplicates, quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +25,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.token_counts(_table(spark, data_dir, "documents"), limit=1024)
 
 
+def near_duplicates_by_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by sets of two-word shingles at 0.8 or more."""
+    return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), words=2, percent=80)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and the verdict of the line-first quality rules."""
     return quality.quality_report(_table(spark, data_dir, "documents"))
