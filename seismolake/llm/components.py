@@ -4,7 +4,9 @@ In every round each node joins the neighbour that comes first in a random but
 fixed order, and links are rewritten between the nodes that are left. The
 number of nodes with links falls by a constant factor a round whatever the
 shape of the components, and every step is a grouped minimum or an equi-join,
-so neither a hub with very many links nor a long chain gathers in one task.
+so neither a hub with very many links nor a long chain gathers in one task. The
+tables grow with the data, so joins are merge joins and nothing is broadcast:
+many rounds of small broadcasts would also pile up in the driver's memory.
 """
 
 from __future__ import annotations
@@ -37,12 +39,12 @@ def connect(links: DataFrame, left: str, right: str) -> DataFrame:
         rank = lambda name: F.struct(F.xxhash64(name).alias("rank"), F.col(name).alias("node"))
         hooks = links.groupBy("a").agg(F.min(rank("b")).alias("first"))
         hooks = settle(hooks.select(F.col("a").alias("node"), F.least("first", rank("a"))["node"].alias("root")))
-        ends = (links.join(hooks.toDF("a", "root_a"), "a").join(hooks.toDF("b", "root_b"), "b")
+        ends = (links.join(hooks.toDF("a", "root_a").hint("merge"), "a").join(hooks.toDF("b", "root_b").hint("merge"), "b")
                 .where("root_a <> root_b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct())
         links = settle(ends)
         if labels is None:
             labels = hooks
         else:
-            later = hooks.toDF("root", "next")
+            later = hooks.toDF("root", "next").hint("merge")
             labels = labels.join(later, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
     return settle(labels)

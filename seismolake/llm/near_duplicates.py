@@ -151,28 +151,28 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     entries = nodes.select(F.explode(keys).alias("bucket"), F.col("doc").alias("node"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last"), F.count("*").alias("members"))
     buckets = buckets.where("centre < last").drop("last")
-    members = settle(entries.join(buckets, "bucket"))
+    members = settle(entries.join(buckets.hint("merge"), "bucket"))
 
     involved = members.select(F.col("node").alias(key)).distinct()
-    sets = settle(_sets(df.select(key, text).join(involved, key, "left_semi"), key, text, words).distinct())
+    sets = settle(_sets(df.select(key, text).join(involved.hint("merge"), key, "left_semi"), key, text, words).distinct())
     pairs = members.where("node <> centre").select("centre", "node").distinct()
     common = F.size(F.array_intersect("shingles", "others"))
-    links = (pairs.join(sets, "node").join(sets.toDF("centre", "others"), "centre")
+    links = (pairs.join(sets.hint("merge"), "node").join(sets.toDF("centre", "others").hint("merge"), "centre")
              .where(100 * common >= percent * (F.size("shingles") + F.size("others") - common))
              .select(F.col("centre").alias("a"), F.col("node").alias("b")))
     links = settle(links)
     labels = connect(links, "a", "b")
 
-    rest = (members.where("node <> centre and members > 2").join(labels, "node", "left")
+    rest = (members.where("node <> centre and members > 2").join(labels.hint("merge"), "node", "left")
             .select("bucket", "node", F.coalesce("root", "node").alias("label")))
     open_buckets = (rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("node").alias("hub"))
                     .where("low <> high").select("bucket", "hub"))
-    rest = settle(rest.join(open_buckets, "bucket").select("hub", "node", "label").distinct())
+    rest = settle(rest.join(open_buckets.hint("merge"), "bucket").select("hub", "node", "label").distinct())
     cells = connect(rest, "hub", "node").toDF("node", "cell")
-    placed = rest.select("node", "label").distinct().join(cells, "node")
+    placed = rest.select("node", "label").distinct().join(cells.hint("merge"), "node")
     sizes = placed.groupBy("cell", "label").agg(F.count("*").alias("n"))
     sizes = sizes.groupBy("cell").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.ceil(F.sum("n") / CHUNK).alias("chunks"))
-    placed = placed.join(sizes, "cell").join(sets, "node")
+    placed = placed.join(sizes.hint("merge"), "cell").join(sets.hint("merge"), "node")
     held = placed.withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks")).withColumn("probe", F.lit(False))
     probes = placed.where("label <> main").withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1))).withColumn("probe", F.lit(True))
     columns = ["cell", "chunk", "node", "label", "probe", "shingles"]
@@ -180,9 +180,9 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
 
     labels = connect(links.union(more), "a", "b")
     least = labels.groupBy("root").agg(F.min("node").alias("least"))
-    groups = nodes.select(*same, F.col("doc").alias("node")).join(labels.join(least, "root"), "node", "left")
+    groups = nodes.select(*same, F.col("doc").alias("node")).join(labels.join(least.hint("merge"), "root").hint("merge"), "node", "left")
     groups = groups.select(*same, F.coalesce("least", "node").alias("group"))
     component = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc"))
-    return (features.select("doc", *same).join(groups, same, "left")
+    return (features.select("doc", *same).join(groups.hint("merge"), same, "left")
             .select(F.col("doc").alias(key), "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(False))))
