@@ -5,8 +5,7 @@ fixed order, and links are rewritten between the nodes that are left. The
 number of nodes with links falls by a constant factor a round whatever the
 shape of the components, and every step is a grouped minimum or an equi-join,
 so neither a hub with very many links nor a long chain gathers in one task. The
-tables grow with the data, so joins are merge joins and nothing is broadcast:
-many rounds of small broadcasts would also pile up in the driver's memory.
+tables grow with the data, so joins are merge joins and nothing is broadcast.
 """
 
 from __future__ import annotations
@@ -14,16 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.session import checkpoint_root
+from seismolake.session import run_folder
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    root = checkpoint_root(df.sparkSession)
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return df.checkpoint()
+    """Compute ``df`` once into a table in the shared checkpoint folder and read it from there.
+
+    Unlike a checkpoint, the table comes with its true size. Spark estimates a
+    join's size as the product of its inputs, so in a loop estimates carried
+    from round to round would grow without bound.
+    """
+    path = run_folder(df.sparkSession, "settled")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connect(links: DataFrame, left: str, right: str) -> DataFrame:
