@@ -8,13 +8,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seismolake.llm import byte_bpe, decontamination, near_duplicates, quality
+from seismolake.llm import byte_bpe, conversations, decontamination, near_duplicates, personal_data, quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged conversation at its fullest, as training text."""
+    return conversations.render_conversations(_table(spark, data_dir, "conversations"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest, and all spans."""
+    return personal_data.personal_data_report(_table(spark, data_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and the edits between them."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
