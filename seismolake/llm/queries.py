@@ -6,15 +6,31 @@ Every function takes ``(spark, data_dir)`` and reads Parquet tables named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from seismolake.llm import byte_bpe, conversations, decontamination, near_duplicates, personal_data, quality
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seismolake.llm import (
+    byte_bpe,
+    conversations,
+    decontamination,
+    language,
+    near_duplicates,
+    personal_data,
+    quality,
+    repeated_passages,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged conversation at its fullest, as training text."""
     return conversations.render_conversations(_table(spark, data_dir, "conversations"))
@@ -45,6 +61,26 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(_table(spark, data_dir, "documents"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three of four folds."""
+    documents = _table(spark, data_dir, "documents")
+    found = language.identify_language(documents, documents.where(_fold(4) != 2))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document occurs earlier in the corpus, and a digest of the rest."""
+    kept = repeated_passages.remove_repeats(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four of five folds."""
+    labels = _table(spark, data_dir, "labels").where(_fold(5) != 0)
+    found = toxicity.score_toxicity(_table(spark, data_dir, "documents"), labels)
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return byte_bpe.encode_digests(_table(spark, data_dir, "documents"))

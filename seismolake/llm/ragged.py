@@ -26,6 +26,9 @@ _ROOT_INVERSE = pow(_ROOT, -1, 1 << 64)
 #: Bytes that part words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: All bytes but ASCII letters and bytes of longer characters.
+NO_LETTER = np.ones(256, bool)
+NO_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 #: Bytes that begin a code point.
 LEADING = (np.arange(256) & 0xC0) != 0x80
 #: Lower-cases A to Z and leaves all other bytes.
@@ -33,6 +36,15 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """Lower case for ASCII and Latin-1 letters; lengths stay."""
+    folded = LOWER[data]
+    if len(data) > 1:
+        capital = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] < 0x9F) & (data[1:] != 0x97)) + 1
+        folded[capital] += 32
+    return folded
+
+
 def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
     """Scramble 64-bit values (the finaliser of splitmix64); equal values stay equal."""
     x = values.astype(_U64) + _U64((salt * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % (1 << 64))
@@ -112,9 +124,12 @@ def per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and how many words precede each text (with the total at the end)."""
-    space = SPACE[data]
+def word_spans(data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and how many words precede each text (with the total at the end).
+
+    ``gaps`` flags the bytes that part words.
+    """
+    space = gaps[data]
     before = np.ones(len(data) + 1, bool)
     before[1:] = space
     before[bounds] = True
