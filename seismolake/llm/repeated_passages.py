@@ -32,9 +32,9 @@ from seismolake.llm.ragged import SubstringHashes, repeats, text_pieces
 LENGTH = 100
 GRAM = 32
 #: Anchors or suffixes that one bucket holds on average.
-BUCKET_ROWS = 200_000
+BUCKET_ROWS = 50_000
 #: Suffixes that a task sorts into one run.
-RUN_ROWS = 400_000
+RUN_ROWS = 100_000
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -235,7 +235,7 @@ def _merged(table: pa.Table) -> pa.Table:
             if len(group) > 1:
                 ready += group
             group = []
-            if len(ready) >= 20_000:
+            if len(ready) >= 5_000:
                 found.append(_later_windows(*map(list, zip(*ready, strict=True))))
                 ready = []
         at, cursor = places[run], cursors[run]
