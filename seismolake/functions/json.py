@@ -21,15 +21,17 @@ NUMBER_KIND_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,
 
 
 def parse_json_text(text: Column) -> Column:
-    """Parse JSON text to a variant; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse text that holds exactly one JSON value to a variant; null for any other text.
+
+    The variant parser stops after the first complete value. Inside brackets,
+    two values run together are no JSON, and two with a comma are two elements.
+    """
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.variant_get(values, "$[1]", "variant").isNull(), F.variant_get(values, "$[0]", "variant"))
 
 
 def looks_like_object(text: Column) -> Column:
     """True when the text, without surrounding white space, is wrapped in braces.
-
-    The variant parser stops after the first complete value, so a trailing
-    fragment is only caught by also requiring the closing brace at the end.
     """
     return text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
 

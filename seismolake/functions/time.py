@@ -23,14 +23,22 @@ def utc_timestamp(value) -> Column:
     return F.lit(text).cast("timestamp")
 
 
+def usable_ms(ms: Column) -> Column:
+    """Epoch milliseconds that fall into the years 1 to 9999; null for all others.
+
+    Times in micro- or nanoseconds land far beyond and would stop the whole job.
+    """
+    return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), ms)
+
+
 def epoch_ms_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds to a UTC timestamp, keeping the milliseconds."""
-    return F.timestamp_millis(ms)
+    return F.timestamp_millis(usable_ms(ms))
 
 
 def epoch_ms_to_second(ms: Column) -> Column:
     """Epoch milliseconds to a UTC timestamp cut to whole seconds."""
-    return F.date_trunc("second", F.timestamp_millis(ms))
+    return F.date_trunc("second", F.timestamp_millis(usable_ms(ms)))
 
 
 def floor_hour(t: Column) -> Column:
@@ -49,7 +57,7 @@ def day_offset(day: Column, n: int) -> Column:
 def iso_event_time(ms: Column) -> Column:
     """ISO text of an epoch-millisecond time: seconds, plus six fraction digits
     only when the milliseconds are not zero (``2024-01-01T10:59:00.123000``)."""
-    t = F.timestamp_millis(ms)
+    t = F.timestamp_millis(usable_ms(ms))
     millis = F.pmod(ms, F.lit(1000))
     fraction = F.when(
         millis != 0, F.concat(F.lit("."), F.lpad((millis * 1000).cast("string"), 6, "0"))
@@ -63,7 +71,7 @@ def weather_key(event_id: Column, ms: Column, prefix: str = WEATHER_KEY_PREFIX)
         F.lit(prefix),
         F.coalesce(event_id, F.lit("unknown")),
         F.lit("_"),
-        F.date_format(F.timestamp_millis(ms), "yyyy-MM-dd'T'HH-mm-ss"),
+        F.date_format(F.timestamp_millis(usable_ms(ms)), "yyyy-MM-dd'T'HH-mm-ss"),
         F.lit(".json"),
     )
 

@@ -15,6 +15,7 @@ keep a single record per key.  Nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from seismolake.operators.weather import (
     with_readings,
     with_request,
 )
-from seismolake.sources.raw_lines import arrival_date, arrival_prefix
+from seismolake.sources.raw_lines import arrival_date
 
 RECORD_COLUMNS = ("weather_key", "quake_time", "latitude", "longitude", *MEASURES)
 
@@ -182,18 +183,25 @@ def _clock_days(as_of) -> tuple[str, str]:
     return today.isoformat(), (today - dt.timedelta(days=1)).isoformat()
 
 
+def _arrived_on(lines: DataFrame, *days: str) -> DataFrame:
+    """Lines of the given arrival days, with ``ingest_date``, whatever folders lead to the date.
+
+    The days as text let the Parquet scan skip row groups; the date itself decides.
+    """
+    path, none = F.col("file_path"), F.lit(False)
+    in_path = reduce(lambda found, day: found | path.contains(day.replace("-", "/")), days, none)
+    dated = lines.where(in_path).withColumn("ingest_date", arrival_date(path))
+    return dated.where(F.col("ingest_date").isin([dt.date.fromisoformat(day) for day in days]))
+
+
 def latest_day_lines(lines: DataFrame, as_of) -> DataFrame:
     """Lines of the newest arrival day: the clock's date if any line arrived then,
     else the day before, else none -- never both days.
 
-    The two candidate days become file path prefixes, which the Parquet scan
-    can push down; the chosen day is a one-row aggregate joined back.
+    The chosen day is a one-row aggregate joined back.
     """
     today, yesterday = _clock_days(as_of)
-    candidates = lines.where(
-        F.col("file_path").startswith(arrival_prefix(today))
-        | F.col("file_path").startswith(arrival_prefix(yesterday))
-    ).withColumn("ingest_date", arrival_date(F.col("file_path")))
+    candidates = _arrived_on(lines, today, yesterday)
     chosen = candidates.agg(F.max("ingest_date").alias("chosen_date"))
     return candidates.join(
         F.broadcast(chosen), candidates["ingest_date"] == F.col("chosen_date"), "left_semi"
@@ -206,11 +214,7 @@ def input_inventory(lines: DataFrame, records: DataFrame, as_of) -> DataFrame:
     Both sides go through one aggregate over a union, so there is no join.
     """
     today, yesterday = _clock_days(as_of)
-    day = arrival_date(F.col("file_path"))
-    files = lines.where(
-        F.col("file_path").startswith(arrival_prefix(today))
-        | F.col("file_path").startswith(arrival_prefix(yesterday))
-    ).select(F.col("file_path"), day.alias("ingest_date"))
+    files = _arrived_on(lines, today, yesterday).select("file_path", "ingest_date")
     keys = records.select("object_key")
     both = files.unionByName(keys, allowMissingColumns=True)
     is_today = F.col("ingest_date") == F.lit(today).cast("date")
@@ -241,7 +245,7 @@ def event_days(parsed: DataFrame) -> list[str]:
         .select(F.date_format("event_date", "yyyy-MM-dd").alias("key_date"))
         .distinct()
     )
-    return sorted(r.key_date for r in days.collect())
+    return sorted(r.key_date for r in days.collect() if r.key_date)
 
 
 def records_of_dates(records: DataFrame, days: list[str]) -> DataFrame:
@@ -275,7 +279,8 @@ def run_enrichment(
     """One enrichment run: store the new records (one per key) in ``store_path``
     and return ``(new records read back from the store, run summary)``.
 
-    ``records`` are the records already stored; keys among them are skipped.
+    ``records`` are records stored elsewhere. Keys among them, and keys that an
+    earlier run wrote to ``store_path``, are skipped, so a rerun stores nothing twice.
     Every line is classified once and the classification is written as a
     Parquet table in a run folder of the shared checkpoint folder; both the
     stored records and the summary are read from it, so the lines are parsed
@@ -286,12 +291,15 @@ def run_enrichment(
     arrivals and the history is long.
     """
     from seismolake.session import run_folder
-    from seismolake.sources.weather_store import read_store, store_records, weather_record_scan
+    from seismolake.sources.weather_store import read_store, read_store_with_dates, store_records, weather_record_scan
 
+    stored = read_store_with_dates(spark, store_path)
     if narrow_to_event_dates:
         days = event_days(parsed)
         records = records_of_dates(records, days)
+        stored = records_of_dates(stored, days)
         responses = responses_of_dates(responses, days)
+    records = stored_keys(records).unionByName(stored_keys(stored))
     staging = run_folder(spark, "enrich_lines")
     enrichment_detail(parsed, records, responses, as_of).write.parquet(staging)
     detail = spark.read.parquet(staging)
@@ -301,4 +309,6 @@ def run_enrichment(
     written = weather_record_scan(read_store(spark, store_path)).withColumnRenamed(
         "object_key", "weather_key"
     )
-    return written.select(*RECORD_COLUMNS), summary
+    # Keys stored before were skipped, so the run's own keys pick out its own records.
+    own = enriched.select("weather_key").distinct()
+    return written.join(own, "weather_key", "left_semi").select(*RECORD_COLUMNS), summary

@@ -343,7 +343,7 @@ def stream_feed_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = run_folder(spark, "feed_stream")
     for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
-        polls = stream_table(spark, data_dir, QUAKE_FEED, max_files_per_trigger=1)
+        polls = stream_table(spark, data_dir, QUAKE_FEED)
         deliver(polls, f"{root}/raw", f"{root}/checkpoint", available_now=True).awaitTermination()
     return feed.read_delivery(spark, f"{root}/raw")
 
@@ -354,7 +354,7 @@ def stream_incremental_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = run_folder(spark, "enrich_stream")
     for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
-        lines = stream_table(spark, data_dir, QUAKE_LINES, max_files_per_trigger=1)
+        lines = stream_table(spark, data_dir, QUAKE_LINES)
         enrich_stream(
             lines,
             read_table(spark, data_dir, WEATHER_RESPONSES),
@@ -375,7 +375,7 @@ def stream_daily_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = run_folder(spark, "panel_stream")
     for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
-        gold = stream_table(spark, data_dir, QUAKE_WEATHER, max_files_per_trigger=1)
+        gold = stream_table(spark, data_dir, QUAKE_WEATHER)
         panel_stream(gold, f"{root}/panel", f"{root}/checkpoint", available_now=True).awaitTermination()
     return read_panel(spark, f"{root}/panel").orderBy("quake_day")
 

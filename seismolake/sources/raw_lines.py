@@ -119,10 +119,6 @@ def arrival_date(file_path: Column) -> Column:
     return F.when(day != "", F.try_to_date(day, "yyyy/MM/dd"))
 
 
-def arrival_prefix(day: str) -> str:
-    """File path prefix of one arrival day, for a filter the Parquet scan can push down."""
-    return "earthquakes/" + day.replace("-", "/") + "/"
-
 
 def parse_and_quarantine(spark, lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Parse every line once and write the result below ``path``, partitioned by

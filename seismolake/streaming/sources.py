@@ -22,8 +22,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     configure(spark)
     path = table_path(data_dir, name)
     static = spark.read.parquet(path)
-    files = static.inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    single_file = place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile()
     reader = spark.readStream.schema(static.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
