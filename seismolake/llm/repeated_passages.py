@@ -18,7 +18,7 @@ neighbouring windows mostly share theirs.
 
 from __future__ import annotations
 
-import hashlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +35,8 @@ GRAM = 32
 BUCKET_ROWS = 50_000
 #: Suffixes that a task sorts into one run.
 RUN_ROWS = 100_000
+#: Passages whose windows are compared at a time.
+WINDOW_PASSAGES = 5_000
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -228,25 +230,34 @@ def _merged(table: pa.Table) -> pa.Table:
     keys = [np.frombuffer(row["keys"], np.int64).tolist() for row in rows]
     starts = [np.frombuffer(row["starts"], np.int64).tolist() for row in rows]
     front_sizes = [np.frombuffer(row["front_sizes"], "<u2").tolist() for row in rows]
-    group: list[tuple[bytes, int, int]] = []
+    # Of equal passages only the earliest is kept in memory; the others are repeats as a whole.
+    group: dict[bytes, tuple[int, int]] = {}
     ready: list[tuple[bytes, int, int]] = []
+    whole = array("q")
+
+    def close() -> None:
+        if len(group) > 1:
+            ready.extend((passage, *place) for passage, place in group.items())
+        group.clear()
+
     for run, known, string in merge_runs(runs):
         if known < GRAM:
-            if len(group) > 1:
-                ready += group
-            group = []
-            if len(ready) >= 5_000:
+            close()
+            if len(ready) >= WINDOW_PASSAGES:
                 found.append(_later_windows(*map(list, zip(*ready, strict=True))))
-                ready = []
+                ready.clear()
         at, cursor = places[run], cursors[run]
         size = front_sizes[run][at]
-        group.append((rows[run]["fronts"][cursor : cursor + size] + string, keys[run][at], starts[run][at]))
+        passage, place = rows[run]["fronts"][cursor : cursor + size] + string, (keys[run][at], starts[run][at])
+        if (first := group.setdefault(passage, place)) != place:
+            group[passage], later = min(first, place), max(first, place)
+            whole.extend((*later, later[1] + len(passage)))
         places[run], cursors[run] = at + 1, cursor + size
-    if len(group) > 1:
-        ready += group
+    close()
     if ready:
         found.append(_later_windows(*map(list, zip(*ready, strict=True))))
-    key, start, end = (np.concatenate(part) for part in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 3
+    found.append(tuple(np.frombuffer(whole, np.int64).reshape(-1, 3).T))
+    key, start, end = (np.concatenate(part) for part in zip(*found, strict=True))
     return pa.table({"key": key, "start": start, "end": end})
 
 
