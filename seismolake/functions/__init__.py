@@ -1,54 +1,2 @@
 """Column expressions shared by the jobs. All are built-in Spark functions,
 so they stay inside whole-stage code generation."""
-
-from seismolake.functions.arrays import element_at_index, safe_size, shortest_size
-from seismolake.functions.geo import round_coord
-from seismolake.functions.json import (
-    INTEGER_KINDS,
-    NUMBER_KIND_PATTERN,
-    is_integer_kind,
-    is_number_kind,
-    json_kind,
-    looks_like_object,
-    parse_json_text,
-)
-from seismolake.functions.time import (
-    day_offset,
-    epoch_ms_to_second,
-    epoch_ms_to_timestamp,
-    floor_hour,
-    format_time,
-    micros_between,
-    iso_event_time,
-    parse_hour_entry,
-    parse_iso_time,
-    time_bucket,
-    utc_timestamp,
-    weather_key,
-)
-
-__all__ = [
-    "INTEGER_KINDS",
-    "NUMBER_KIND_PATTERN",
-    "day_offset",
-    "element_at_index",
-    "epoch_ms_to_second",
-    "epoch_ms_to_timestamp",
-    "floor_hour",
-    "format_time",
-    "micros_between",
-    "is_integer_kind",
-    "is_number_kind",
-    "iso_event_time",
-    "json_kind",
-    "looks_like_object",
-    "parse_hour_entry",
-    "parse_iso_time",
-    "parse_json_text",
-    "round_coord",
-    "safe_size",
-    "shortest_size",
-    "time_bucket",
-    "utc_timestamp",
-    "weather_key",
-]

@@ -17,8 +17,3 @@ def shortest_size(*arrays: Column) -> Column:
     ``least`` skips nulls, so each size is coalesced to 0 first.
     """
     return F.least(*[safe_size(a) for a in arrays])
-
-
-def element_at_index(arr: Column, idx: Column) -> Column:
-    """Zero-based element access; null when the index is out of range (no ANSI error)."""
-    return F.get(arr, idx)

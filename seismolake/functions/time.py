@@ -37,18 +37,14 @@ def epoch_ms_to_timestamp(ms: Column) -> Column:
 
 
 def epoch_ms_to_second(ms: Column) -> Column:
-    """Epoch milliseconds to a UTC timestamp cut to whole seconds."""
-    return F.date_trunc("second", F.timestamp_millis(usable_ms(ms)))
+    """Epoch milliseconds to a UTC timestamp cut to whole seconds, toward 1970."""
+    return F.timestamp_millis(usable_ms(ms - ms % 1000))
 
 
 def floor_hour(t: Column) -> Column:
     return F.date_trunc("hour", t)
 
 
-def format_time(t: Column, pattern: str) -> Column:
-    return F.date_format(t, pattern)
-
-
 def day_offset(day: Column, n: int) -> Column:
     """The date ``n`` days before ``day``."""
     return F.date_sub(day, n)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seismolake.functions.geo import round_coord
 from seismolake.functions.time import epoch_ms_to_second, epoch_ms_to_timestamp, iso_event_time, weather_key
-from seismolake.sources.raw_lines import arrival_date, usable_lines
+from seismolake.sources.raw_lines import PARSED_FIELDS, arrival_date, usable_lines
 
 
 def enrichable_events(parsed: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def event_versions(parsed: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("line").alias("distinct_texts"),
+            F.count_distinct(F.sha2("line", 256)).alias("distinct_texts"),
             F.min("arrival_time").alias("first_arrival"),
             F.max("arrival_time").alias("last_arrival"),
             F.max_by("magnitude", _arrival_order()).alias("last_magnitude"),
@@ -170,7 +170,7 @@ def repeated_keys(parsed: DataFrame) -> DataFrame:
         .groupBy("weather_key")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("line").alias("distinct_texts"),
+            F.count_distinct(F.sha2("line", 256)).alias("distinct_texts"),
             F.count_distinct(F.struct("longitude", "latitude")).alias("distinct_coordinates"),
         )
     )
@@ -178,20 +178,19 @@ def repeated_keys(parsed: DataFrame) -> DataFrame:
 
 def latest_versions_only(parsed: DataFrame) -> DataFrame:
     """Usable lines reduced to the latest delivery of each event id (by arrival time,
-    then line id); lines without an id are all kept.
+    then line id); lines without an id are all kept. Line texts are left out.
 
-    The latest line per id comes from a partial ``max_by`` aggregate and is
-    joined back by ``line_id``, so a heavily revised id never lands in one task.
+    One partial ``max_by`` reads the lines once, so a heavily revised id never
+    lands in one task. Lines without an id are groups of their own.
     """
-    usable = usable_lines(parsed)
-    latest = (
-        usable.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.max_by("line_id", _arrival_order()).alias("_latest_line"))
-        .select(F.col("_latest_line").alias("line_id"))
+    fields = F.struct("line_id", "arrival_time", "usable", *PARSED_FIELDS)
+    lone_line = F.when(F.col("id").isNull(), F.col("line_id"))
+    return (
+        usable_lines(parsed)
+        .groupBy(F.col("id").alias("_id"), lone_line.alias("_line"))
+        .agg(F.max_by(fields, _arrival_order()).alias("latest"))
+        .select("latest.*")
     )
-    with_id = usable.where(F.col("id").isNotNull()).join(latest, "line_id", "left_semi")
-    return with_id.unionByName(usable.where(F.col("id").isNull()))
 
 
 def place_daily_activity(parsed: DataFrame) -> DataFrame:

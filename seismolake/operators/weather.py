@@ -147,8 +147,11 @@ def lookup_responses(requests: DataFrame, responses: DataFrame, how: str = "inne
     ``response_id``: the hourly arrays are shuffled once, by response id.
     """
     with_id = requests.join(chosen_response_ids(responses), list(REQUEST_KEY), how)
-    series = responses.select("response_id", "hourly")
-    return with_id.join(series, "response_id", how)
+    # Unanswered events have no id to fetch. Their request spreads them over all tasks.
+    fetch = F.coalesce("response_id", F.xxhash64(*REQUEST_KEY))
+    series = responses.select(F.col("response_id").alias("_fetch"), F.col("hourly"))
+    joined = with_id.withColumn("_fetch", fetch).join(series, "_fetch", how).drop("_fetch")
+    return joined.withColumn("hourly", F.when(F.col("response_id").isNotNull(), F.col("hourly")))
 
 
 def with_nearest_hour(df: DataFrame, tolerance_hours: int = MATCH_TOLERANCE_HOURS) -> DataFrame:
@@ -221,7 +224,7 @@ def request_routing_health(requests: DataFrame, responses: DataFrame) -> DataFra
 
 def match_distance_profile(matched: DataFrame) -> DataFrame:
     """Per source and request date: matches, and how many landed on the event's own
-    hour, one hour off, or further, with the largest distance seen.
+    hour, up to one hour off, or further, with the largest distance seen.
 
     Shows how often a neighbouring hour stands in for a missing one.
     """
@@ -229,7 +232,7 @@ def match_distance_profile(matched: DataFrame) -> DataFrame:
     return matched.groupBy("source", "request_date").agg(
         F.count(F.lit(1)).alias("matches"),
         F.count_if(d == 0).alias("same_hour"),
-        F.count_if(d == 1).alias("one_hour_off"),
+        F.count_if((d > 0) & (d <= 1)).alias("one_hour_off"),
         F.count_if(d > 1).alias("further"),
         F.max(d).alias("max_distance_hours"),
     )

@@ -125,15 +125,18 @@ def enrichment_detail(parsed: DataFrame, records: DataFrame, responses: DataFram
         F.col("usable") & (F.col("n_coords") >= 2) & F.col("event_ms").isNotNull() & (F.col("event_ms") != 0),
         F.lit(False),
     )
+    # Lines that need no lookup get a filler of their own as key. It matches
+    # nothing, and spreads them over all tasks where nulls would share one.
+    filler = F.concat(F.lit("no lookup "), F.col("line_id").cast("string"))
     lines = with_weather_key(parsed.withColumn("enrichable", enrichable)).withColumn(
-        "weather_key", F.when(F.col("enrichable"), F.col("weather_key"))
+        "weather_key", F.when(F.col("enrichable"), F.col("weather_key")).otherwise(filler)
     )
     keys = stored_keys(records).distinct().withColumn("stored", F.lit(True))
     lines = lines.join(keys, lines["weather_key"] == keys["object_key"], "left").drop("object_key")
     candidate = F.col("enrichable") & F.col("stored").isNull()
     lines = with_request(lines, as_of).withColumns(
         {
-            "source": F.when(candidate, F.col("source")),
+            "source": F.when(candidate, F.col("source")).otherwise(filler),
             "request_date": F.when(candidate, F.col("request_date")),
         }
     )

@@ -12,7 +12,9 @@ into several tasks.  Neither side is broadcast: both grow with the data.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seismolake.operators.events import transformable_events
@@ -89,8 +91,18 @@ def write_processed(df: DataFrame, path: str) -> None:
 
 
 def read_processed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a processed dataset with its declared schema; ``quake_date`` comes from the folders."""
-    return spark.read.schema(PROCESSED_SCHEMA).parquet(path).select(*PROCESSED_COLUMNS)
+    """Read a processed dataset in the types its files have, so that checks can see them.
+
+    ``quake_date`` comes from the folders. A dataset without rows has no files
+    to tell types, and gets the declared ones.
+    """
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        rows = spark.read.schema(PROCESSED_SCHEMA).parquet(path)
+    return rows.withColumn("quake_date", F.col("quake_date").cast("date")).select(*PROCESSED_COLUMNS)
 
 
 def transform_processed(spark: SparkSession, parsed: DataFrame, records: DataFrame, path: str) -> DataFrame:

@@ -84,7 +84,10 @@ def daily_cycle(
 ) -> DataFrame:
     """One day of operation: ingest the polls of the 24 hours ending at the clock, enrich the newest
     arrival day, then transform all lines with all stored records, register,
-    check and publish.  Returns one row per step with the number it reports."""
+    check and publish. What was ingested below ``raw_path`` counts as landed too.
+
+    Returns one row for each number that a step reports; a type check reports
+    its ``finding`` as text instead."""
     import datetime as dt
 
     from pyspark.sql import functions as F
@@ -93,15 +96,18 @@ def daily_cycle(
     from seismolake.functions.time import utc_timestamp
     from seismolake.plans.enrich import latest_day_lines
     from seismolake.plans.ingest import job_ingest
-    from seismolake.sources.raw_lines import parse_feed_lines
+    from seismolake.sources.raw_lines import parse_feed_lines, read_line_files
 
     clock = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
     day_polls = polls.where(
         (F.col("requested_at") > utc_timestamp(clock - dt.timedelta(days=1)))
         & (F.col("requested_at") <= utc_timestamp(clock))
     )
-    delivered, ingest = job_ingest(spark, day_polls, raw_path)
-    ingested = delivered.count()
+    _, ingest = job_ingest(spark, day_polls, raw_path)
+    # Each run reads back all that was ever delivered; this run's part is what its polls hold.
+    ingested = ingest.agg(F.sum("ingested")).first()[0] or 0
+    landed = read_line_files(spark, raw_path)
+    lines = lines.select(*landed.columns).unionByName(landed)
     day_lines = parse_feed_lines(latest_day_lines(lines, clock))
     _, summary = run_enrichment(
         spark, day_lines, records, responses, clock, store_path, narrow_to_event_dates=True
@@ -109,21 +115,23 @@ def daily_cycle(
     enriched = summary.first()
     all_records = records.select("object_key", "written_at", "body").unionByName(read_store(spark, store_path))
     result = raw_to_gold(spark, parse_feed_lines(lines), all_records, target)
-    steps = [
+    numbers = [
         ("ingest", "features_delivered", ingested),
         ("ingest", "polls_with_features", ingest.where(F.col("status") == 200).count()),
         ("enrich", "status", enriched["status"]),
         ("enrich", "enriched", enriched["enriched"]),
         ("enrich", "skipped", enriched["skipped"]),
         ("transform", "processed_rows", read_processed(spark, target.processed_path).count()),
-        *[("quality", f"{r['check']}:{r['subject']}", int(r["value"])) for r in result.quality if r["value"].isdigit()],
+        *[("quality", f"{r['check']}:{r['subject']}", int(r["value"])) for r in result.quality if r["check"] != "type"],
         ("publish", "gold_rows", result.gold.count()),
     ]
+    types = [("quality", f"type:{r['subject']}", None, r["value"]) for r in result.quality if r["check"] == "type"]
     schema = T.StructType(
         [
             T.StructField("step", T.StringType()),
             T.StructField("measure", T.StringType()),
             T.StructField("value", T.LongType()),
+            T.StructField("finding", T.StringType()),
         ]
     )
-    return spark.createDataFrame(steps, schema)
+    return spark.createDataFrame([*((*row, None) for row in numbers), *types], schema)

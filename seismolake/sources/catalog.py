@@ -46,14 +46,14 @@ def catalog_register(spark: SparkSession, path: str, database: str, name: str, d
 
     Creates the database if absent, creates the table over the existing files
     (schema and ``quake_date`` partitioning discovered from them) if absent,
-    then discovers every partition.  Registering again changes nothing.
+    then lists exactly the partitions that the files have now.
     Returns the qualified table name.
     """
     create_database(spark, database, db_location)
     table = f"{database}.{TABLE_PREFIX}{name}"
     if not spark.catalog.tableExists(table):
         spark.catalog.createTable(table, path=path, source="parquet")
-    spark.catalog.recoverPartitions(table)
+    spark.sql(f"MSCK REPAIR TABLE {_quote(table)} SYNC PARTITIONS")
     return table
 
 

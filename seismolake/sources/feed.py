@@ -79,6 +79,7 @@ def feature_explode(polls: DataFrame) -> DataFrame:
     keep their decimal form (``62.0`` stays ``62.0``).
     """
     texts = F.from_json(F.col("body"), "features array<string>").getField("features")
+    texts = F.transform(texts, lambda element: F.coalesce(element, F.lit("null")))
     staged = _parsed_polls(polls).select(
         "poll_id",
         F.to_date(F.col("requested_at")).alias("ingest_date"),
@@ -104,18 +105,17 @@ def feed_window(features: DataFrame, as_of, lookback_hours: int = 24) -> DataFra
 
 
 def delivery_lines(features: DataFrame) -> DataFrame:
-    """One JSON line per feature: the whole feature text embedded as is, with its poll,
-    position and arrival date, plus the ``yyyy``/``MM``/``dd`` folder columns."""
-    line = F.concat(
-        F.lit('{"poll_id":'),
-        F.col("poll_id").cast("string"),
-        F.lit(',"position":'),
-        F.col("position").cast("string"),
-        F.lit(',"ingest_date":"'),
-        F.col("ingest_date").cast("string"),
-        F.lit('","feature":'),
-        F.col("feature"),
-        F.lit("}"),
+    """One JSON line per feature, plus the ``yyyy``/``MM``/``dd`` folder columns.
+
+    The line is the feature itself, with its poll and position as two members
+    more in front. An element that is no object becomes the member ``_value``.
+    """
+    source = F.concat(F.lit('"_poll_id":'), F.col("poll_id"), F.lit(',"_position":'), F.col("position"))
+    members = F.regexp_replace("feature", r"^\s*\{\s*", "")
+    line = (
+        F.when(~F.col("feature").rlike(r"^\s*\{"), F.concat(F.lit('{"_value":'), "feature", F.lit(","), source, F.lit("}")))
+        .when(members.startswith("}"), F.concat(F.lit("{"), source, members))
+        .otherwise(F.concat(F.lit("{"), source, F.lit(","), members))
     )
     return features.select(
         line.alias("value"),
@@ -125,6 +125,15 @@ def delivery_lines(features: DataFrame) -> DataFrame:
     )
 
 
+_SOURCE_IN_FRONT = r'^\{"_poll_id":(-?\d+),"_position":(\d+),?'
+_SOURCE_BEHIND = r'^\{"_value":(.*),"_poll_id":(-?\d+),"_position":(\d+)\}$'
+
+
+def delivered_feature(line: F.Column) -> F.Column:
+    """The feature as the feed gave it; lines from elsewhere stay as they are."""
+    return F.regexp_replace(F.regexp_replace(line, _SOURCE_IN_FRONT, "{"), _SOURCE_BEHIND, "$1")
+
+
 def write_delivery(features: DataFrame, path: str) -> None:
     """Append feature lines as uncompressed text under ``yyyy=/MM=/dd=`` folders of arrival date.
     Never replaces earlier files."""
@@ -140,24 +149,22 @@ def write_delivery(features: DataFrame, path: str) -> None:
 def read_delivery(spark, path: str) -> DataFrame:
     """Read delivered lines back into feature rows (``FEED_ROW_SCHEMA``)."""
     try:
-        raw = (
-            spark.read.option("basePath", path)
-            .option("recursiveFileLookup", "false")
-            .schema(T.StructType([T.StructField("value", T.StringType())]))
-            .text(path)
-        )
+        raw = spark.read.schema("value string, yyyy string, MM string, dd string").text(path)
     except AnalysisException:
         # Nothing delivered yet: the folder does not exist.
         return spark.createDataFrame([], FEED_ROW_SCHEMA)
-    fields = F.from_json(
-        F.col("value"), "poll_id bigint, position int, ingest_date string, feature string"
-    ).alias("_d")
-    staged = raw.select(fields)
-    feature = F.col("_d.feature")
-    return staged.select(
-        F.col("_d.poll_id").alias("poll_id"),
-        F.col("_d.position").alias("position"),
-        F.to_date(F.col("_d.ingest_date")).alias("ingest_date"),
+    behind = F.col("value").startswith('{"_value":')
+
+    def source(in_front: int) -> F.Column:
+        return F.when(behind, F.regexp_extract("value", _SOURCE_BEHIND, in_front + 1)).otherwise(
+            F.regexp_extract("value", _SOURCE_IN_FRONT, in_front)
+        )
+
+    feature = delivered_feature(F.col("value"))
+    return raw.select(
+        source(1).cast("bigint").alias("poll_id"),
+        source(2).cast("int").alias("position"),
+        F.to_date(F.concat_ws("-", "yyyy", "MM", "dd")).alias("ingest_date"),
         *_feature_fields(feature),
         feature.alias("feature"),
     )

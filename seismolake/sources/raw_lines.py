@@ -12,7 +12,7 @@ the parse and no schema is inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.functions.json import (
@@ -23,6 +23,7 @@ from seismolake.functions.json import (
     looks_like_object,
     parse_json_text,
 )
+from seismolake.sources.feed import delivered_feature
 
 # Quarantine reasons.
 BLANK = "blank"
@@ -114,11 +115,28 @@ def tolerant_line_parse(lines: DataFrame) -> DataFrame:
 
 
 def arrival_date(file_path: Column) -> Column:
-    """Arrival date from a landed file path ``earthquakes/yyyy/MM/dd/HH/<file>``."""
-    day = F.regexp_extract(file_path, r"earthquakes/(\d{4}/\d{2}/\d{2})", 1)
+    """Arrival date from a landed file path ``.../yyyy/MM/dd/.../<file>``."""
+    day = F.regexp_extract(file_path, r"(?:^|/)(\d{4}/\d{2}/\d{2})/", 1)
     return F.when(day != "", F.try_to_date(day, "yyyy/MM/dd"))
 
 
+def read_line_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Landed lines from newline-delimited JSON files at any depth below ``paths``:
+    ``line_id, file_path, arrival_time, line``.
+
+    Files that the feed ingest delivered give the features as the feed had them,
+    and their ``yyyy=/MM=/dd=`` folders read as ``yyyy/MM/dd``. Line ids are
+    negative, so they differ from those of a table of landed lines; read all
+    folders in one call to keep them unique.
+    """
+    files = spark.read.option("recursiveFileLookup", True).text(list(paths))
+    return files.select(
+        (-1 - F.monotonically_increasing_id()).alias("line_id"),
+        F.regexp_replace("_metadata.file_path", "/(?:yyyy|MM|dd)=", "/").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("arrival_time"),
+        delivered_feature(F.col("value")).alias("line"),
+    )
+
 
 def parse_and_quarantine(spark, lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Parse every line once and write the result below ``path``, partitioned by

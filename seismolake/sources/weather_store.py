@@ -73,6 +73,19 @@ def read_store_with_dates(spark: SparkSession, store_path: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def read_record_files(spark: SparkSession, path: str) -> DataFrame:
+    """Store rows of a folder of JSON files, one object each, named by their weather key.
+
+    The key is the file's folder and name: ``weather_data/<id>_<second>.json``.
+    """
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(path, wholetext=True)
+    return files.select(
+        F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)$", 1).alias("object_key"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def stored_records(base: DataFrame, spark: SparkSession, store_path: str) -> DataFrame:
     """Landed records plus everything written to the store folder."""
     return base.select(*STORE_SCHEMA.names).unionByName(read_store(spark, store_path))

@@ -11,11 +11,13 @@ keys and responses of its own event dates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seismolake.plans.enrich import enrich_weather, event_days, records_of_dates, responses_of_dates
+from seismolake.session import run_folder
 from seismolake.sources.raw_lines import parse_feed_lines
-from seismolake.sources.weather_store import read_store_with_dates, store_records
+from seismolake.sources.weather_store import key_date, read_store_with_dates, store_records
 from seismolake.streaming.sources import trigger_options
 
 
@@ -34,9 +36,14 @@ def stream_incremental_enrich(
     Each micro-batch looks up only the stored keys and the responses of the
     event dates it contains, so its work follows the batch, not the whole
     history.  Keys embed the event date and responses carry the request
-    date, which is the event date, so the narrowing is exact.
+    date, which is the event date, so the narrowing is exact. The landed
+    records' keys are copied once, by date, so no batch scans all of them.
     """
     spark = lines.sparkSession
+    keys_path = run_folder(spark, "landed_keys")
+    keys = landed_records.select("object_key", key_date(F.col("object_key")).alias("key_date"))
+    keys.hint("rebalance", "key_date").write.partitionBy("key_date").parquet(keys_path)
+    landed_keys = spark.read.schema(keys.schema).parquet(keys_path)
 
     def enrich_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch is read twice (its event days, then its lines); cache it so
@@ -44,7 +51,7 @@ def stream_incremental_enrich(
         parsed = parse_feed_lines(batch).persist()
         try:
             days = event_days(parsed)
-            landed = records_of_dates(landed_records, days)
+            landed = records_of_dates(landed_keys, days)
             written = records_of_dates(read_store_with_dates(spark, store_path), days)
             stored = landed.unionByName(written)
             records = enrich_weather(parsed, stored, responses_of_dates(responses, days), as_of)
