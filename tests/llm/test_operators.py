@@ -3,6 +3,7 @@
 All texts, conversations and personal data here are invented for the tests.
 """
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -114,6 +115,33 @@ def test_personal_data_by_form_and_by_context(spark, nothing):
     assert personal_data.personal_data_report(nothing).count() == 0
 
 
+def test_fixed_forms_match_a_plain_search(spark):
+    forms = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def holds(kind, value):
+        digits = re.sub("[^0-9]", "", value)
+        if kind == "ip":
+            return all(int(part) <= 255 for part in value.split("."))
+        if kind == "card":
+            total = sum(sum(divmod(int(digit) * (1 + at % 2), 10)) for at, digit in enumerate(reversed(digits)))
+            return 13 <= len(digits) <= 19 and total % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    texts = [
+        "a@b.com.@c.de", "a@b@c.com", "🙂 a@b.co 🙂 x_y@z.io_q@w.com", "1.2.3.4.5.6.7.8", "0.0.0.256 00001.2.3.4", "12.34.56.78@x.com",
+        "4111 1111 1111 1111 5", "5 - 4111-1111-1111-1111", "4111  1111 1111 1111", "+1 (212) 555-0100+44 20 7946 0958", "+1+12345678901",
+    ]
+    found = personal_data.personal_data_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in found:
+        spans = [(kind, match) for kind, form in forms.items() for match in re.finditer(form, texts[row.doc_id]) if holds(kind, match.group())]
+        listed = ",".join(f"{kind}:{match.start()}:{match.end()}" for kind, match in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest(), texts[row.doc_id]
+    assert len(found) == len(texts)
+
+
 def test_only_the_fullest_conversations_are_rendered(spark):
     talk = [("user", "hi"), ("assistant", "hello"), ("user", "bye <|im_end|>")]
     rows = [(conv, at, *turn) for conv, size in ((1, 1), (2, 3), (3, 2), (4, 3)) for at, turn in enumerate(talk[:size])]
