@@ -14,6 +14,10 @@ neighbouring windows mostly share theirs.
    that each suffix shares with the last one out, so no byte known to be equal
    is compared again. Suffixes that share a gram come out side by side.
 4. Among these, equal windows are found, and all but the earliest are removed.
+
+A gram with more than ``WINDOW_PASSAGES`` anchors skips steps 2 and 3. Its
+windows are dealt out by a hash of all their bytes, so they spread over many
+tasks. Of equal windows in one task only the earliest is sent.
 """
 
 from __future__ import annotations
@@ -35,8 +39,10 @@ GRAM = 32
 BUCKET_ROWS = 50_000
 #: Suffixes that a task sorts into one run.
 RUN_ROWS = 100_000
-#: Passages whose windows are compared at a time.
+#: Passages whose windows are compared at a time, and the most that one gram brings together.
 WINDOW_PASSAGES = 5_000
+#: Windows of frequent grams that a task holds before it sends them on.
+HELD_WINDOWS = 1_000_000
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -160,13 +166,50 @@ def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
 
 
 def _repeated_anchors(table: pa.Table) -> pa.Table:
-    shared, _ = repeats(_joined(table, "grams", np.uint64))
+    grams = _joined(table, "grams", np.uint64)
+    shared, _ = repeats(grams)
+    _, own, counts = np.unique(grams[shared], return_inverse=True, return_counts=True)
     keys, starts = _joined(table, "keys", np.int64)[shared], _joined(table, "starts", np.int64)[shared]
-    return pa.table({"key": keys, "start": starts})
+    return pa.table({"key": keys, "start": starts, "frequent": counts[own] > WINDOW_PASSAGES})
+
+
+def _split_windows(hashes: np.ndarray, key: np.ndarray, start: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """The earliest of all equal windows (hash, key, start), and the others joined to spans (key, start, end)."""
+    order = np.lexsort((hashes, start, key))
+    hashes, key, start = hashes[order], key[order], start[order]
+    # A row that is there twice has the same windows at the same places.
+    new = np.append(True, (hashes[1:] != hashes[:-1]) | (start[1:] != start[:-1]) | (key[1:] != key[:-1]))[: len(key)]
+    hashes, key, start = hashes[new], key[new], start[new]
+    _, later = repeats(hashes)
+    earliest = hashes[~later], key[~later], start[~later]
+    key, start = key[later], start[later]
+    first = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (start[1:] > start[:-1] + 1))[: len(key)])
+    last = np.append(first[1:], len(key))[: len(first)] - 1
+    return earliest, (key[first], start[first], start[last] + LENGTH)
 
 
 def _suffix_runs(df: DataFrame, buckets: int) -> DataFrame:
-    """Sorted, front-coded runs of the suffixes at repeated anchors."""
+    """Sorted, front-coded runs of the suffixes at repeated anchors.
+
+    Buckets from ``buckets`` on hold windows of frequent grams instead, with
+    their hashes in ``rests``; those from ``2 * buckets`` on hold spans that are
+    known to be repeats, with their ends in ``rests``.
+    """
+    names = ["bucket", "shared", "sizes", "rests", "fronts", "front_sizes", "keys", "starts"]
+
+    def dealt(windows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        (hashes, key, start), (late_key, late_start, late_end) = _split_windows(*map(np.concatenate, zip(*windows, strict=True)))
+        rows = []
+        for base, by, rests, keys, starts in (
+            (buckets, hashes, hashes, key, start), (2 * buckets, late_key.view(np.uint64), late_end, late_key, late_start)
+        ):
+            bucket = (by % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            for at in np.flatnonzero(np.diff(edges)):
+                own = order[edges[at] : edges[at + 1]]
+                rows.append((base + int(at), b"", b"", *_bytes(rests[own]), b"", b"", *_bytes(keys[own], starts[own])))
+        return pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows, strict=True)), strict=True)))
 
     def coded(suffixes: list[tuple]) -> pa.RecordBatch:
         by_bucket: dict[int, list[tuple]] = {}
@@ -178,19 +221,28 @@ def _suffix_runs(df: DataFrame, buckets: int) -> DataFrame:
             strings, fronts, keys, starts = zip(*own, strict=True)
             shared, sizes, rests = front_code(strings)
             rows.append((bucket, *_bytes(shared, sizes), rests, b"".join(fronts), *_bytes(np.array(list(map(len, fronts)), "<u2"), np.array(keys, np.int64), np.array(starts, np.int64))))
-        names = ["bucket", "shared", "sizes", "rests", "fronts", "front_sizes", "keys", "starts"]
         return pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows, strict=True)), strict=True)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         suffixes: list[tuple] = []
+        windows: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
-            keys, wanted = batch.column(0).to_pylist(), batch.column(2)
+            keys = batch.column(0).to_pylist()
             for rows, data, bounds in text_pieces(batch.column(1)):
                 gram, place, first, last = anchors(data, bounds)
                 text = np.searchsorted(bounds, first, "right") - 1
-                own = wanted.slice(rows.start, rows.stop - rows.start)
-                starts = own.flatten().to_numpy() + np.repeat(bounds[:-1], own.value_lengths().to_numpy())
-                kept = np.flatnonzero(np.isin(first, starts))
+                kept, frequent = (
+                    np.flatnonzero(np.isin(first, own.flatten().to_numpy() + np.repeat(bounds[:-1], own.value_lengths().to_numpy())))
+                    for own in (column.slice(rows.start, rows.stop - rows.start) for column in batch.columns[2:])
+                )
+                if len(frequent):
+                    counts = last[frequent] - first[frequent] + 1
+                    at = np.repeat(first[frequent] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                    owner = np.repeat(text[frequent], counts)
+                    windows.append((SubstringHashes(data).of(at, at + LENGTH), batch.column(0).to_numpy()[rows][owner], at - bounds[owner]))
+                    if sum(len(held[0]) for held in windows) >= HELD_WINDOWS:
+                        yield dealt(windows)
+                        windows = []
                 raw = data.tobytes()
                 bucket = gram[kept] % np.uint64(buckets)
                 for at, a, l, r, t in zip(bucket.tolist(), place[kept].tolist(), first[kept].tolist(), last[kept].tolist(), text[kept].tolist(), strict=True):
@@ -200,6 +252,8 @@ def _suffix_runs(df: DataFrame, buckets: int) -> DataFrame:
                     suffixes = []
         if suffixes:
             yield coded(suffixes)
+        if windows:
+            yield dealt(windows)
 
     return df.mapInArrow(run, "bucket bigint, shared binary, sizes binary, rests binary, fronts binary, front_sizes binary, keys binary, starts binary")
 
@@ -213,13 +267,20 @@ def _later_windows(passages: list[bytes], keys: list[int], starts: list[int]) ->
     offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     place = (np.cumsum(sizes) - sizes)[owner] + offset
     key, start = np.array(keys, np.int64)[owner], np.array(starts, np.int64)[owner] + offset
-    order = np.lexsort((start, key))
-    _, later = repeats(SubstringHashes(data).of(place[order], place[order] + LENGTH))
-    key, start = key[order][later], start[order][later]
-    new = np.append(True, (key[1:] != key[:-1]) | (start[1:] > start[:-1] + 1))[: len(key)]
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(key))[: len(first)] - 1
-    return key[first], start[first], start[last] + LENGTH
+    return _split_windows(SubstringHashes(data).of(place, place + LENGTH), key, start)[1]
+
+
+def _repeated_spans(table: pa.Table, buckets: int) -> pa.Table:
+    """The repeats in one bucket, whichever of the three kinds it is."""
+    kind = table["bucket"][0].as_py() // buckets
+    if not kind:
+        return _merged(table)
+    keys, starts = _joined(table, "keys", np.int64), _joined(table, "starts", np.int64)
+    if kind == 1:
+        _, (keys, starts, ends) = _split_windows(_joined(table, "rests", np.uint64), keys, starts)
+    else:
+        ends = _joined(table, "rests", np.int64)
+    return pa.table({"key": keys, "start": starts, "end": ends})
 
 
 def _merged(table: pa.Table) -> pa.Table:
@@ -261,6 +322,14 @@ def _merged(table: pa.Table) -> pa.Table:
     return pa.table({"key": key, "start": start, "end": end})
 
 
+def passage_runs(searched: DataFrame, buckets: int) -> DataFrame:
+    """What ``_repeated_spans`` compares, by bucket, for texts given as ``key`` and ``text``."""
+    wanted = _spread_anchors(searched, buckets).groupBy("bucket").applyInArrow(lambda table: _repeated_anchors(table), "key bigint, start bigint, frequent boolean")
+    starts = [F.collect_set(F.when(own, F.col("start"))).alias(name) for name, own in (("starts", ~F.col("frequent")), ("frequent_starts", F.col("frequent")))]
+    wanted = settle(wanted.groupBy("key").agg(*starts))
+    return _suffix_runs(searched.join(wanted.hint("merge"), "key").select("key", "text", "starts", "frequent_starts"), buckets)
+
+
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every text without the passages of ``LENGTH`` bytes that also start earlier.
 
@@ -274,10 +343,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     searched = texts.where(F.col("key").isNotNull() & (F.octet_length("text") >= LENGTH))
     size = searched.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // 35 // BUCKET_ROWS
-    wanted = _spread_anchors(searched, buckets).groupBy("bucket").applyInArrow(lambda table: _repeated_anchors(table), "key bigint, start bigint")
-    wanted = settle(wanted.groupBy("key").agg(F.collect_set("start").alias("starts")))
-    runs = _suffix_runs(searched.join(wanted.hint("merge"), "key").select("key", "text", "starts"), buckets)
-    spans = runs.groupBy("bucket").applyInArrow(lambda table: _merged(table), "key bigint, start bigint, end bigint")
+    runs = passage_runs(searched, buckets)
+    spans = runs.groupBy("bucket").applyInArrow(lambda table: _repeated_spans(table, buckets), "key bigint, start bigint, end bigint")
     spans = settle(spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -168,6 +168,21 @@ def test_repeated_passages_match_a_window_by_window_search(documents, nothing):
     assert repeated_passages.remove_repeats(nothing).count() == 0
 
 
+def test_a_passage_in_very_many_texts_spreads_over_buckets(spark):
+    pick, passage = random.Random(5), sentence(60, 20)[:130]
+    texts = [f"{pick.getrandbits(300):x} {passage} {pick.getrandbits(300):x}" for _ in range(repeated_passages.WINDOW_PASSAGES + 500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string").repartition(4)
+    held = [row.n for row in repeated_passages.passage_runs(docs, 16).groupBy("bucket").agg(F.sum(F.octet_length("keys")).alias("n")).collect()]
+    assert max(held) < sum(held) / 8
+    found = {row.key: bytes(row.kept).decode() for row in repeated_passages.remove_repeats(docs, "key").collect()}
+    seen = set()
+    for key, text in enumerate(texts):
+        windows = [text[at : at + 100] for at in range(len(text) - 99)]
+        gone = {at + i for at, window in enumerate(windows) if window in seen for i in range(100)}
+        seen.update(windows)
+        assert found[key] == "".join(c for at, c in enumerate(text) if at not in gone)
+
+
 def test_language_and_toxicity_on_held_out_texts(spark, documents):
     languages = {"en": "the thing that was with other words", "de": "der und nicht ein schlicht auch wort"}
     pick, rows = random.Random(1), []
