@@ -10,12 +10,16 @@ Documents with equal shingle sets are one node from the start. Within each
 bucket all nodes are compared with one of them on their full sets. That joins
 nearly all copies, however large the bucket. What is left are buckets whose
 other members still belong to different groups. These are gathered into cells,
-and the members outside a cell's largest group are compared with all of the
-cell, in chunks of ``CHUNK`` nodes, so no task holds a whole cell.
+and the members outside a cell's largest group, its probes, are compared with
+all of the cell. Both sides are cut into chunks of about ``CHUNK`` nodes, and a
+comparison holds one chunk of each, so no task holds a whole cell. Chunks hold
+sets of like size, and only those whose sizes allow the similarity are paired.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +30,7 @@ from seismolake.llm.ragged import LOWER, SubstringHashes, map_pieces, mix, owner
 
 COLLECTIONS = 8
 SKETCH_HASHES = 2
-CHUNK = 256
+CHUNK = 512
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +104,7 @@ def _sets(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
 
 
 def _cell_links(percent: int):
-    """Compare the probes of one chunk with its nodes, on full sets."""
+    """Compare one chunk of probes with one chunk of nodes, on full sets."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -111,7 +115,7 @@ def _cell_links(percent: int):
         values, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
         starts = np.append(0, np.cumsum(sizes))
         held = np.flatnonzero(~probe)
-        if not len(held):
+        if not len(held) or not probe.any():
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         held_codes = np.concatenate([codes[starts[i] : starts[i + 1]] for i in held])
         held_starts = np.append(0, np.cumsum(sizes[held]))[:-1]
@@ -129,6 +133,33 @@ def _cell_links(percent: int):
     return run
 
 
+def cell_chunks(placed: DataFrame, percent: int) -> DataFrame:
+    """The pairs of chunks that the nodes of every cell are compared in.
+
+    ``placed`` has ``cell``, ``node``, ``label`` and ``n_shingles``. Returns these
+    with ``pair``, which names a chunk of probes and a chunk of nodes, and
+    ``probe``, which tells the two sides apart: one row for each pair that a node
+    takes part in. Sizes are classed so that sets similar enough are in the same
+    class or in neighbouring ones.
+    """
+    placed = placed.withColumn("class", F.floor(F.log(F.col("n_shingles").cast("double")) / F.lit(math.log(100 / percent) + 1e-9)) if percent < 100 else F.col("n_shingles"))
+    main = placed.groupBy("cell", "label").agg(F.count("*").alias("n")).groupBy("cell").agg(F.max(F.struct("n", "label"))["label"].alias("main"))
+    placed = placed.join(main.hint("merge"), "cell")
+    sizes = placed.groupBy("cell", "class").agg(
+        F.ceil(F.count("*") / CHUNK).alias("chunks"), F.ceil(F.count_if(F.col("label") != F.col("main")) / CHUNK).alias("probe_chunks")
+    )
+    sides = []
+    for probe, own, other in ((False, "chunks", "probe_chunks"), (True, "probe_chunks", "chunks")):
+        near = sizes.select("cell", F.explode(F.array(*(F.col("class") + by for by in (-1, 0, 1)))).alias("class"), F.col("class").alias("other_class"), F.col(other).alias("others")).where("others > 0")
+        side = placed.where("label <> main") if probe else placed
+        side = side.join(sizes.select("cell", "class", F.col(own).alias("own")).hint("merge"), ["cell", "class"]).join(near.hint("merge"), ["cell", "class"])
+        side = side.withColumn("chunk", F.pmod(F.xxhash64("node"), "own")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("others") - 1)))
+        mine, theirs = F.struct("class", "chunk"), F.struct(F.col("other_class").alias("class"), F.col("other").alias("chunk"))
+        pair = F.struct((mine if probe else theirs).alias("probes"), (theirs if probe else mine).alias("nodes"))
+        sides.append(side.select("cell", pair.alias("pair"), "node", "label", "n_shingles", F.lit(probe).alias("probe")))
+    return sides[0].union(sides[1])
+
+
 def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-duplicates that every document belongs to.
 
@@ -170,13 +201,9 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     rest = settle(rest.join(open_buckets.hint("merge"), "bucket").select("hub", "node", "label").distinct())
     cells = connect(rest, "hub", "node").toDF("node", "cell")
     placed = rest.select("node", "label").distinct().join(cells.hint("merge"), "node")
-    sizes = placed.groupBy("cell", "label").agg(F.count("*").alias("n"))
-    sizes = sizes.groupBy("cell").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.ceil(F.sum("n") / CHUNK).alias("chunks"))
-    placed = placed.join(sizes.hint("merge"), "cell").join(sets.hint("merge"), "node")
-    held = placed.withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks")).withColumn("probe", F.lit(False))
-    probes = placed.where("label <> main").withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1))).withColumn("probe", F.lit(True))
-    columns = ["cell", "chunk", "node", "label", "probe", "shingles"]
-    more = held.select(*columns).union(probes.select(*columns)).groupBy("cell", "chunk").applyInArrow(_cell_links(percent), "a bigint, b bigint")
+    placed = settle(placed.join(sets.select("node", F.size("shingles").alias("n_shingles")).hint("merge"), "node"))
+    compared = cell_chunks(placed, percent).join(sets.hint("merge"), "node").select("cell", "pair", "node", "label", "probe", "shingles")
+    more = compared.groupBy("cell", "pair").applyInArrow(_cell_links(percent), "a bigint, b bigint")
 
     labels = connect(links.union(more), "a", "b")
     least = labels.groupBy("root").agg(F.min("node").alias("least"))

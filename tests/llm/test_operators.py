@@ -87,6 +87,16 @@ def test_near_duplicate_groups_match_all_pairs(documents, nothing, spark):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_large_cells_are_compared_in_bounded_chunks(spark):
+    size = 3 * near_duplicates.CHUNK
+    placed = spark.range(size).selectExpr("0L AS cell", "id AS node", "id AS label", "IF(id % 2 = 0, 80L, 100L) AS n_shingles")
+    chunks = near_duplicates.cell_chunks(placed, 80).cache()
+    assert chunks.groupBy("cell", "pair", "probe").count().agg(F.max("count")).first()[0] < 1.3 * near_duplicates.CHUNK
+    probes = chunks.where("probe").select("pair", F.col("node").alias("a"))
+    met = probes.join(chunks.where("not probe").select("pair", F.col("node").alias("b")), "pair")
+    assert met.count() == met.distinct().count() == (size - 1) * size
+
+
 def test_long_chains_are_one_component(spark):
     chain = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
     roots = connect(chain, "a", "b")
