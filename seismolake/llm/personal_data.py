@@ -4,8 +4,9 @@ Emails, IP addresses, card and phone numbers are found by their form. They seed
 a search for identifiers that no form covers: every word with a digit or an
 ``@`` is an instance, and the word before it together with the instance's
 outline is a lexical pattern. Patterns are scored by how surely their instances
-are identifiers, instances by the patterns they occur in, in turns. Instances
-of patterns that end with a high score and enough seeds are reported as well.
+are identifiers, instances by the other patterns they occur in, in turns: no
+pattern vouches for itself. Instances of patterns that end with a high score and
+enough seeds are reported as well.
 
 Everything is built from DataFrame functions.
 """
@@ -87,7 +88,7 @@ def _instances(text: Column, spans: Column) -> Column:
 
     def describe(word: Column) -> Column:
         overlapping = F.filter(spans, lambda span: (span["start"] < word["end"]) & (word["start"] < span["end"]))
-        outline = F.regexp_replace(F.regexp_replace(word["value"], "[0-9]+", "0"), r"\p{L}+", "a")
+        outline = F.regexp_replace(F.regexp_replace(word["value"], "[0-9]", "0"), r"\p{L}+", "a")
         before = F.lower(F.regexp_extract(F.right(word["gap"], F.lit(80)), r"(\S+)\s*$", 1))
         return F.struct(
             word["start"].alias("start"), word["end"].alias("end"), F.xxhash64(word["value"]).alias("instance"),
@@ -100,17 +101,27 @@ def _instances(text: Column, spans: Column) -> Column:
 def _trusted_patterns(instances: DataFrame) -> DataFrame:
     """``pattern`` and ``kind`` of the lexical patterns that end with a high score."""
     pairs = settle(instances.groupBy("pattern", "instance").agg(F.max("kind").alias("kind")))
-    scored = pairs.withColumn("score", F.col("kind").isNotNull().cast("double"))
-    for _ in range(ROUNDS):
+    about = pairs.groupBy("instance").agg((F.count("kind") > 0).alias("known"), F.count("*").alias("patterns"))
+    pairs = settle(pairs.join(about.hint("merge"), "instance"))
+    # Only unknown instances with several patterns can gain a score.
+    shared = pairs.where("not known and patterns > 1").select("pattern", "instance")
+    scores = shared.withColumn("score", F.lit(0.0))
+    fixed = pairs.groupBy("pattern").agg(
+        F.count_if("known").alias("sure"), F.count("*").alias("n"), F.count("kind").alias("seeds"), F.mode("kind", True).alias("main")
+    )
+    fixed = settle(fixed)
+    for turn in range(ROUNDS):
+        gained = scores.groupBy("pattern").agg(F.sum("score").alias("gained"))
         # One more instance than seen: a pattern with few instances can't be sure.
-        patterns = scored.groupBy("pattern").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("trust"), F.count("kind").alias("seeds"), F.mode("kind", True).alias("main")
-        )
-        weighed = pairs.join(patterns.select("pattern", "trust"), "pattern")
-        instance_scores = weighed.groupBy("instance").agg(
-            F.when(F.count("kind") > 0, 1.0).otherwise(F.max("trust")).alias("score")
-        )
-        scored = pairs.join(instance_scores, "instance")
+        trust = (F.col("sure") + F.coalesce("gained", F.lit(0.0))) / (F.col("n") + 1)
+        patterns = settle(fixed.join(gained.hint("merge"), "pattern", "left").withColumn("trust", trust))
+        if turn < ROUNDS - 1:
+            weighed = shared.join(patterns.select("pattern", "trust").hint("merge"), "pattern")
+            best = weighed.groupBy("instance").agg(F.max(F.struct("trust", "pattern")).alias("best"))
+            weighed = weighed.join(best.hint("merge"), "instance")
+            second = weighed.where("pattern <> best.pattern").groupBy("instance").agg(F.max("trust").alias("second"))
+            score = F.when(F.col("pattern") == F.col("best.pattern"), F.col("second")).otherwise(F.col("best.trust"))
+            scores = weighed.join(second.hint("merge"), "instance").select("pattern", "instance", score.alias("score"))
     return patterns.where((F.col("trust") >= LEAST_SCORE) & (F.col("seeds") >= LEAST_SEEDS)).select("pattern", F.col("main").alias("kind"))
 
 

@@ -125,6 +125,20 @@ def test_personal_data_by_form_and_by_context(spark, nothing):
     assert personal_data.personal_data_report(nothing).count() == 0
 
 
+def test_context_finds_identifiers_but_not_numbers_that_mostly_fail(spark):
+    """The handles and numbers are made up for the test."""
+    known = [f"write to contact: user@host{chr(97 + i)}.example today" for i in range(20)]
+    good, bad = [], []
+    for number in range(4_000_000_000_000_000, 4_000_000_000_000_400):
+        digits = [int(d) * (1 + at % 2) for at, d in enumerate(reversed(str(number)))]
+        (good if sum(d - 9 * (d > 9) for d in digits) % 10 == 0 else bad).append(f"we counted the {number} again")
+    texts = [*known, "write to contact: user@intranet.ä today", *good[:18], *bad[:16]]
+    found = personal_data.personal_data_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {row.doc_id: row.spans for row in found.collect()}
+    assert spans[20] == "email:18:33"
+    assert all(spans[at] for at in range(21, 39)) and not any(spans[at] for at in range(39, 55))
+
+
 def test_fixed_forms_match_a_plain_search(spark):
     forms = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
