@@ -28,6 +28,11 @@ def settle(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a settled table with an id of its own for every row, in the column ``name``."""
+    return settle(df.withColumn(name, F.monotonically_increasing_id()))
+
+
 def connect(links: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``root`` for every node that has a link; nodes of a component share a root.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.llm.components import settle
+from seismolake.llm.components import number_rows, settle
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
@@ -131,17 +131,17 @@ def find_personal_data(df: DataFrame, key: str = "doc_id", text: str = "text") -
     Returns ``key``, ``fixed`` (spans found by form) and ``spans`` (these and
     the ones found by context), both as arrays of ``kind``, ``start`` and
     ``end`` in order of kind and start. A null text counts as empty and has no
-    spans. Rows that share a key share what context finds in them.
+    spans. Keys may be null or repeated.
     """
     texts = df.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     found = texts.select("key", "text", _fixed_spans(F.col("text")).alias("fixed"))
-    found = settle(found.select("key", "fixed", _instances(F.col("text"), F.col("fixed")).alias("words")))
-    words = found.select("key", F.explode("words").alias("word")).select("key", "word.*")
+    found = number_rows(found.select("key", "fixed", _instances(F.col("text"), F.col("fixed")).alias("words")), "row")
+    words = found.select("row", F.explode("words").alias("word")).select("row", "word.*")
     trusted = _trusted_patterns(words.select("instance", "pattern", "kind"))
     more = (words.where("kind is null").drop("kind").join(trusted, "pattern")
-            .groupBy("key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more")))
+            .groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more")))
     spans = F.array_sort(F.concat("fixed", F.coalesce("more", F.array().cast("array<struct<kind:int,start:int,end:int>>"))))
-    return found.select("key", "fixed").join(more, "key", "left").select(F.col("key").alias(key), "fixed", spans.alias("spans"))
+    return found.select("row", "key", "fixed").join(more, "row", "left").select(F.col("key").alias(key), "fixed", spans.alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
@@ -175,13 +175,14 @@ def _masked(text: Column, spans: Column) -> Column:
     return F.aggregate(by_start, start, add, lambda done: F.concat(F.array_join(done["parts"], ""), text.substr(done["at"] + 1, F.length(text))))
 
 
-def mask_personal_data(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def mask_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     """``df`` with the personal data in ``text`` replaced by ``<EMAIL>``, ``<IP>``, ``<CARD>`` or ``<PHONE>``.
 
-    All rows and columns stay, null texts too.
+    All rows and columns stay, null texts too. No column needs to be unique or
+    filled: each row is masked by what is found in its own text.
     """
-    spans = find_personal_data(df, key, text).where(F.size("spans") > 0)
-    spans = settle(spans.groupBy(F.col(key).alias("__masked_key")).agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("__spans")))
-    joined = df.join(spans, df[key] == spans["__masked_key"], "left")
-    masked = F.when(F.col("__spans").isNull(), df[text]).otherwise(_masked(df[text], F.col("__spans")))
-    return joined.select(*(masked.alias(name) if name == text else df[name] for name in df.columns))
+    numbered = number_rows(df, "__row")
+    spans = find_personal_data(numbered, "__row", text).where(F.size("spans") > 0)
+    joined = numbered.join(settle(spans.select("__row", F.col("spans").alias("__spans"))).hint("merge"), "__row", "left")
+    masked = F.when(F.col("__spans").isNull(), F.col(text)).otherwise(_masked(F.col(text), F.col("__spans")))
+    return joined.withColumn(text, masked).select(df.columns)

@@ -139,6 +139,13 @@ def test_context_finds_identifiers_but_not_numbers_that_mostly_fail(spark):
     assert all(spans[at] for at in range(21, 39)) and not any(spans[at] for at in range(39, 55))
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_masked_by_their_own_text(spark):
+    """The addresses are made up for the test."""
+    rows = [(None, "ask ann@example.com now"), (7, "the first text names bob@example.com"), (7, "cy@example.org wrote another text")]
+    masked = personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {row.text for row in masked.collect()} == {"ask <EMAIL> now", "the first text names <EMAIL>", "<EMAIL> wrote another text"}
+
+
 def test_fixed_forms_match_a_plain_search(spark):
     forms = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
