@@ -6,7 +6,8 @@ Each line with a word is judged by itself. It fails if it is
 * open: it ends without closing punctuation and has fewer than eight words;
 * noise: over a tenth of its characters are symbols, or a third of its words
   or more carry exclamation marks;
-* boilerplate: it contains one of ``BOILERPLATE``.
+* boilerplate: a fifth of its words or more belong to phrases of ``BOILERPLATE``,
+  so a long line may mention one.
 
 A document is rejected if it has fewer than ten words, if over a fifth of its
 words stand in five-word windows that occur twice or more in it, or if failing
@@ -154,15 +155,16 @@ def assess(data: np.ndarray, bounds: np.ndarray) -> Assessment:
         | (10 * in_lines(symbols) > line_letters)
         | (3 * in_lines(data == 33) >= count)
     )
-    lower = LOWER[data].tobytes()
+    lower, phrase_words = LOWER[data].tobytes(), np.zeros(len(line_starts), np.int64)
     for phrase in BOILERPLATE:
         at = lower.find(phrase)
         while at >= 0:
             line = np.searchsorted(line_starts, at, "right") - 1
             # The phrase must lie within the line, not run on into the next text.
             if at + len(phrase) <= line_ends[line]:
-                fails[line] = True
+                phrase_words[line] += phrase.count(b" ") + 1
             at = lower.find(phrase, at + 1)
+    fails |= (phrase_words > 0) & (5 * phrase_words >= count)
 
     word_chars = per_text(letters, bounds)
     lost = np.bincount(line_owner, weights=line_letters * fails, minlength=texts)

@@ -71,6 +71,13 @@ def test_cleaning_drops_lines_then_documents(spark):
     assert [(row.doc_id, row.text) for row in kept] == [(1, f"{sentence(1)}\n{sentence(2)}")]
 
 
+def test_a_long_line_may_mention_boilerplate(spark):
+    article = f"{sentence(1)} The privacy policy of the mill is old. {sentence(2)}"
+    rows = [(1, article, ""), (2, f"{article}\nRead our privacy policy and terms of use.", "")]
+    kept = quality.clean_documents(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert {(row.doc_id, row.text) for row in kept} == {(1, article), (2, article)}
+
+
 def test_near_duplicate_groups_match_all_pairs(documents, nothing, spark):
     texts = {key: text.lower().split() for key, text in texts_of(documents).items()}
     sets = {key: {tuple(w[i : i + 2]) for i in range(len(w) - 1)} or ({tuple(w)} if w else set()) for key, w in texts.items()}
