@@ -120,6 +120,13 @@ def test_edited_benchmark_items_are_found_and_others_are_not(spark, nothing):
     assert decontamination.find_leaks(nothing, items).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "What is 7 x 8?"), (2, "Name a heron"), (3, "name a heron"), (4, " ")], "item_id long, text string")
+    texts = ["Quiz: what is\n7 x 8? Say it.", "name a herons", "(Name a heron)", "rename a heron", "what is 7 x 9?", "name a", " heron"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert sorted(map(tuple, decontamination.find_leaks(docs, items).collect())) == [(0, 1, 0), (2, 2, 0), (2, 3, 0)]
+
+
 def test_personal_data_by_form_and_by_context(spark, nothing):
     known = [(i, f"filler words here contact: user{i}@mail.example.com and text", "") for i in range(40)]
     rows = [*known, (100, "more words here contact: admin7@localhost.example and 4111 1111 1111 1111 or 4111 1111 1111 1112", ""), (101, None, ""), (102, "call +1 (212) 555-0100 from 10.0.0.255 not 10.0.0.256", "")]
