@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from seismolake.llm import byte_bpe, conversations, decontamination, language, near_duplicates, personal_data, quality, repeated_passages, toxicity
 from seismolake.llm.components import connect
 
@@ -94,6 +95,13 @@ def test_near_duplicate_groups_match_all_pairs(documents, nothing, spark):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    near = sentence(70, 200)
+    rows = [(5, sentence(71)), (5, sentence(71)), (None, sentence(72)), (None, sentence(72)), (9, near), (None, near + " more"), (3, near), (5, sentence(73))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(5, sentence(71)), (None, sentence(72)), (3, near), (5, sentence(73))], key=str)
+
+
 def test_large_cells_are_compared_in_bounded_chunks(spark):
     size = 3 * near_duplicates.CHUNK
     placed = spark.range(size).selectExpr("0L AS cell", "id AS node", "id AS label", "IF(id % 2 = 0, 80L, 100L) AS n_shingles")
