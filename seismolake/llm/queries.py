@@ -13,6 +13,8 @@ from seismolake.llm import (
     byte_bpe,
     conversations,
     decontamination,
+    exact_duplicates,
+    filter_audit,
     language,
     near_duplicates,
     personal_data,
@@ -84,3 +86,22 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return byte_bpe.encode_digests(_table(spark, data_dir, "documents"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts of every document; the one with the largest id stays."""
+    return exact_duplicates.exact_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters do at each step of each order, by language.
+
+    A: under 100 words. B: under 80 % distinct words. C: over 10 % capitals.
+    D: symbols of markup. E: the text of an earlier document. Lost are documents
+    labelled as good, and as toxic.
+    """
+    labels = _table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    failures = filter_audit.text_failures(F.coalesce("text", F.lit("")))
+    part, marks = F.coalesce("lang", F.lit("")), ["good", "toxic"]
+    counts = filter_audit.count_failures(_table(spark, data_dir, "documents"), failures, "doc_id", "text", part, labels, marks)
+    return filter_audit.audit_orders(counts, "ABCDE", marks)
