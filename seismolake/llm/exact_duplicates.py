@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from seismolake.llm.components import settle
 
 #: Bytes of distinct texts that one table holds. Buckets are planned at half of it.
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 32 << 20
 
 
 class _Table:
