@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seismolake.sources.feed import feature_explode, ingest_summary, read_delivery, write_delivery
@@ -13,5 +15,5 @@ def job_ingest(spark: SparkSession, polls: DataFrame, path: str) -> tuple[DataFr
 
     Failures raise instead of being reported as a status.
     """
-    write_delivery(feature_explode(polls), path)
+    write_delivery(feature_explode(polls), path, f"run-{uuid.uuid4().hex}")
     return read_delivery(spark, path), ingest_summary(polls)

@@ -79,16 +79,29 @@ def gold_project(df: DataFrame) -> DataFrame:
     return df.select(*GOLD_COLUMNS)
 
 
+def _in_table_order(df: DataFrame, table: str) -> DataFrame:
+    """``df`` in the column order of ``table``, its rows gathered by date."""
+    return df.select(*df.sparkSession.table(table).columns).hint("rebalance", "quake_date")
+
+
 def gold_append(df: DataFrame, table: str) -> None:
-    """Append rows to the gold table, matching columns by name; no key matching."""
-    (
-        gold_project(df)
-        .hint("rebalance", "quake_date")
-        .write.mode("append")
-        .format("parquet")
-        .partitionBy("quake_date")
-        .saveAsTable(table)
-    )
+    """Append rows to the gold table in the table's own format, matching columns by name; no key matching."""
+    _in_table_order(gold_project(df), table).write.insertInto(table)
+
+
+def overwrite_table(df: DataFrame, table: str, only_dates_present: bool = False) -> None:
+    """Replace the rows of a table partitioned by ``quake_date``.
+
+    With ``only_dates_present`` just the partitions of the dates in ``df`` are
+    replaced; the files of all others stay. ``df`` must not read the table.
+    """
+    spark, setting = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic" if only_dates_present else "static")
+    try:
+        _in_table_order(df, table).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def table_scan(spark: SparkSession, table: str) -> DataFrame:

@@ -7,29 +7,18 @@ JSON text, and files the lines by arrival (poll) date.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seismolake.functions.json import is_integer_kind, json_kind, looks_like_object, parse_json_text
 from seismolake.functions.time import utc_timestamp
+from seismolake.session import staged
+from seismolake.sources.files import read_if_written
 
 OK_STATUS = 200
 NO_CONTENT = 204
 FAILED = 500
 
-FEED_ROW_SCHEMA = T.StructType(
-    [
-        T.StructField("poll_id", T.LongType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("ingest_date", T.DateType()),
-        T.StructField("feature_id", T.StringType()),
-        T.StructField("event_ms", T.LongType()),
-        T.StructField("feature", T.StringType()),
-    ]
-)
-
 
 def _parsed_polls(polls: DataFrame) -> DataFrame:
     body = F.col("body")
@@ -76,10 +65,15 @@ def feature_explode(polls: DataFrame) -> DataFrame:
     gives two rows.  ``event_ms`` is null unless ``properties.time`` is an
     integer.  The feature text comes from the JSON reader's string view of
     each array element, so unknown fields and nulls pass through and numbers
-    keep their decimal form (``62.0`` stays ``62.0``).
+    keep their decimal form (``62.0`` stays ``62.0``).  That view takes the quotes
+    off an element that is itself a text, so such elements are written anew.
     """
-    texts = F.from_json(F.col("body"), "features array<string>").getField("features")
-    texts = F.transform(texts, lambda element: F.coalesce(element, F.lit("null")))
+
+    def whole(text: F.Column, at: F.Column) -> F.Column:
+        element = F.get(F.col("_features"), at)
+        return F.when(F.schema_of_variant(element) == "STRING", F.to_json(element)).otherwise(F.coalesce(text, F.lit("null")))
+
+    texts = F.transform(F.from_json(F.col("body"), "features array<string>").getField("features"), whole)
     staged = _parsed_polls(polls).select(
         "poll_id",
         F.to_date(F.col("requested_at")).alias("ingest_date"),
@@ -104,67 +98,35 @@ def feed_window(features: DataFrame, as_of, lookback_hours: int = 24) -> DataFra
     )
 
 
-def delivery_lines(features: DataFrame) -> DataFrame:
-    """One JSON line per feature, plus the ``yyyy``/``MM``/``dd`` folder columns.
-
-    The line is the feature itself, with its poll and position as two members
-    more in front. An element that is no object becomes the member ``_value``.
-    """
-    source = F.concat(F.lit('"_poll_id":'), F.col("poll_id"), F.lit(',"_position":'), F.col("position"))
-    members = F.regexp_replace("feature", r"^\s*\{\s*", "")
-    line = (
-        F.when(~F.col("feature").rlike(r"^\s*\{"), F.concat(F.lit('{"_value":'), "feature", F.lit(","), source, F.lit("}")))
-        .when(members.startswith("}"), F.concat(F.lit("{"), source, members))
-        .otherwise(F.concat(F.lit("{"), source, F.lit(","), members))
-    )
-    return features.select(
-        line.alias("value"),
-        F.date_format("ingest_date", "yyyy").alias("yyyy"),
-        F.date_format("ingest_date", "MM").alias("MM"),
-        F.date_format("ingest_date", "dd").alias("dd"),
-    )
-
-
-_SOURCE_IN_FRONT = r'^\{"_poll_id":(-?\d+),"_position":(\d+),?'
-_SOURCE_BEHIND = r'^\{"_value":(.*),"_poll_id":(-?\d+),"_position":(\d+)\}$'
+def _index_path(path: str) -> str:
+    """Where the deliveries below ``path`` are listed. Readers of the lines pass over names like this."""
+    return f"{path.rstrip('/')}/_index"
 
 
-def delivered_feature(line: F.Column) -> F.Column:
-    """The feature as the feed gave it; lines from elsewhere stay as they are."""
-    return F.regexp_replace(F.regexp_replace(line, _SOURCE_IN_FRONT, "{"), _SOURCE_BEHIND, "$1")
+def write_delivery(features: DataFrame, path: str, delivery: str) -> None:
+    """Write features as uncompressed text below ``path``, each line exactly one feature.
 
-
-def write_delivery(features: DataFrame, path: str) -> None:
-    """Append feature lines as uncompressed text under ``yyyy=/MM=/dd=`` folders of arrival date.
-    Never replaces earlier files."""
-    (
-        delivery_lines(features)
-        .write.mode("append")
-        .option("compression", "none")
-        .partitionBy("yyyy", "MM", "dd")
-        .text(path)
-    )
+    Files lie in ``yyyy=/MM=/dd=/delivery=`` folders of arrival date. The poll and
+    position of each line are kept beside them, in an index. ``delivery`` names this
+    delivery: writing it again replaces its own files, and no others.
+    """
+    rows = staged(features.withColumn("delivery", F.lit(delivery)), "delivery")
+    folders = [F.date_format("ingest_date", part).alias(part) for part in ("yyyy", "MM", "dd")]
+    lines = rows.select(F.col("feature").alias("value"), *folders, "delivery")
+    index = rows.select("poll_id", "position", "ingest_date", F.sha2("feature", 256).alias("line"), "delivery")
+    for df, by, kind, place in ((lines, ["yyyy", "MM", "dd", "delivery"], "text", path), (index, ["delivery"], "parquet", _index_path(path))):
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).format(kind)
+        (writer.option("compression", "none") if kind == "text" else writer).save(place)
 
 
 def read_delivery(spark, path: str) -> DataFrame:
-    """Read delivered lines back into feature rows (``FEED_ROW_SCHEMA``)."""
-    try:
-        raw = spark.read.schema("value string, yyyy string, MM string, dd string").text(path)
-    except AnalysisException:
-        # Nothing delivered yet: the folder does not exist.
-        return spark.createDataFrame([], FEED_ROW_SCHEMA)
-    behind = F.col("value").startswith('{"_value":')
-
-    def source(in_front: int) -> F.Column:
-        return F.when(behind, F.regexp_extract("value", _SOURCE_BEHIND, in_front + 1)).otherwise(
-            F.regexp_extract("value", _SOURCE_IN_FRONT, in_front)
-        )
-
-    feature = delivered_feature(F.col("value"))
-    return raw.select(
-        source(1).cast("bigint").alias("poll_id"),
-        source(2).cast("int").alias("position"),
-        F.to_date(F.concat_ws("-", "yyyy", "MM", "dd")).alias("ingest_date"),
-        *_feature_fields(feature),
-        feature.alias("feature"),
-    )
+    """Read delivered lines back into rows as ``feature_explode`` gives them.
+
+    Equal lines of a day are one text to look up, so each index row finds it once.
+    """
+    lines = read_if_written(spark, path, "value string, yyyy string, MM string, dd string, delivery string", "text")
+    index = read_if_written(spark, _index_path(path), "poll_id bigint, position int, ingest_date date, line string, delivery string")
+    day = F.to_date(F.concat_ws("-", "yyyy", "MM", "dd")).alias("ingest_date")
+    texts = lines.select(F.col("value").alias("feature"), day, "delivery").distinct()
+    rows = index.join(texts.withColumn("line", F.sha2("feature", 256)), ["delivery", "ingest_date", "line"])
+    return rows.select("poll_id", "position", "ingest_date", *_feature_fields(F.col("feature")), "feature")

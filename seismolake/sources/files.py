@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +12,21 @@ SCHEMA_ROWS = T.StructType(
 )
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str, kind: str = "parquet") -> DataFrame:
+    """Read a dataset that the first run has yet to write: a missing path reads as empty, all else that fails raises."""
+    try:
+        return spark.read.schema(schema).format(kind).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def file_path() -> F.Column:
+    """The path of the file that a row was read from, as it is written (Spark gives it with escapes)."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def write_ndjson_lines(lines: DataFrame, path: str, text_col: str = "line") -> None:
     """Append raw lines as uncompressed newline-delimited text files, many lines per file."""
     lines.select(F.col(text_col).alias("value")).write.mode("append").option(

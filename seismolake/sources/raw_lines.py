@@ -23,7 +23,7 @@ from seismolake.functions.json import (
     looks_like_object,
     parse_json_text,
 )
-from seismolake.sources.feed import delivered_feature
+from seismolake.sources.files import file_path
 
 # Quarantine reasons.
 BLANK = "blank"
@@ -124,17 +124,16 @@ def read_line_files(spark: SparkSession, *paths: str) -> DataFrame:
     """Landed lines from newline-delimited JSON files at any depth below ``paths``:
     ``line_id, file_path, arrival_time, line``.
 
-    Files that the feed ingest delivered give the features as the feed had them,
-    and their ``yyyy=/MM=/dd=`` folders read as ``yyyy/MM/dd``. Line ids are
+    The ``yyyy=/MM=/dd=`` folders of delivered features read as ``yyyy/MM/dd``. Line ids are
     negative, so they differ from those of a table of landed lines; read all
     folders in one call to keep them unique.
     """
     files = spark.read.option("recursiveFileLookup", True).text(list(paths))
     return files.select(
         (-1 - F.monotonically_increasing_id()).alias("line_id"),
-        F.regexp_replace("_metadata.file_path", "/(?:yyyy|MM|dd)=", "/").alias("file_path"),
+        F.regexp_replace(file_path(), "/(?:yyyy|MM|dd)=", "/").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("arrival_time"),
-        delivered_feature(F.col("value")).alias("line"),
+        F.col("value").alias("line"),
     )
 
 
@@ -159,3 +158,21 @@ def parse_and_quarantine(spark, lines: DataFrame, path: str) -> tuple[DataFrame,
     usable = written.where(F.col("usable")).select("line_id", *PARSED_FIELDS)
     quarantine = written.where(~F.col("usable")).select("line_id", "line", "reason")
     return usable, quarantine
+
+
+def event_table(spark: SparkSession, files: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Turn all raw feed files below ``files`` into a typed event table at ``path``.
+
+    Every line is parsed once, and one write holds both results: ``(events,
+    quarantine)``. Events have ``ingest_date`` and the parsed fields, partitioned by
+    ``ingest_date``, the arrival date in the file's path. Quarantined lines keep
+    their ``file_path``, text and reason. Nothing is deduplicated. A rerun replaces
+    the table.
+    """
+    parsed = parse_feed_lines(read_line_files(spark, files))
+    bad = [F.when(~F.col("usable"), F.col(name)).alias(name) for name in ("file_path", "line")]
+    rows = parsed.select(*PARSED_FIELDS, *bad, "reason", "usable", arrival_date(F.col("file_path")).alias("ingest_date"))
+    by = ["usable", "ingest_date"]
+    rows.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    return written.where("usable").select("ingest_date", *PARSED_FIELDS), written.where("not usable").select("ingest_date", "file_path", "line", "reason")

@@ -10,7 +10,6 @@ per record.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +17,7 @@ from pyspark.sql import types as T
 from seismolake.functions.geo import round_coord
 from seismolake.functions.json import looks_like_object, parse_json_text
 from seismolake.functions.time import parse_iso_time
+from seismolake.sources.files import file_path, read_if_written
 
 STORE_SCHEMA = T.StructType(
     [
@@ -67,10 +67,7 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
 def read_store_with_dates(spark: SparkSession, store_path: str) -> DataFrame:
     """Store rows with their ``key_date`` partition column."""
     schema = T.StructType([*STORE_SCHEMA.fields, T.StructField("key_date", T.StringType())])
-    try:
-        return spark.read.schema(schema).parquet(store_path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_if_written(spark, store_path, schema)
 
 
 def read_record_files(spark: SparkSession, path: str) -> DataFrame:
@@ -80,7 +77,7 @@ def read_record_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(path, wholetext=True)
     return files.select(
-        F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)$", 1).alias("object_key"),
+        F.regexp_extract(file_path(), r"([^/]+/[^/]+)$", 1).alias("object_key"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("body"),
     )
@@ -91,25 +88,55 @@ def stored_records(base: DataFrame, spark: SparkSession, store_path: str) -> Dat
     return base.select(*STORE_SCHEMA.names).unionByName(read_store(spark, store_path))
 
 
-def weather_record_scan(records: DataFrame) -> DataFrame:
-    """Flat typed columns of every record whose body is one JSON object:
-    ``object_key, quake_time, latitude, longitude, temperature_2m,
-    relative_humidity_2m, wind_speed_10m``. Numbers become doubles.
+def _parsed_records(records: DataFrame) -> DataFrame:
+    """Every record with its typed fields and ``readable``, which is null where the body isn't one JSON object.
 
     Each body is parsed once; the fields come out of a generator step, so
     later filters on them are not pushed below the parse.
     """
     v = F.when(looks_like_object(F.col("body")), parse_json_text(F.col("body")))
-    staged = records.select("object_key", v.alias("_v"))
     parsed = F.col("_v")
     fields = F.struct(
+        F.lit(True).alias("readable"),
         F.try_variant_get(parsed, "$.quake_time", "string").alias("quake_time"),
-        *[
-            F.try_variant_get(parsed, f"$.{c}", "double").alias(c)
-            for c in ("latitude", "longitude", *MEASURES)
-        ],
+        *[F.try_variant_get(parsed, f"$.{c}", "double").alias(c) for c in ("latitude", "longitude", *MEASURES)],
+    )
+    return records.withColumn("_v", v).select("object_key", "body", F.inline_outer(F.when(parsed.isNotNull(), F.array(fields))))
+
+
+def weather_record_scan(records: DataFrame) -> DataFrame:
+    """Flat typed columns of every record whose body is one JSON object:
+    ``object_key, quake_time, latitude, longitude, temperature_2m,
+    relative_humidity_2m, wind_speed_10m``. Numbers become doubles."""
+    return _parsed_records(records).where("readable").select("object_key", *RECORD_FIELDS)
+
+
+COMPACT_SCHEMA = (
+    "object_key string, quake_time string, latitude double, longitude double, temperature_2m double, "
+    "relative_humidity_2m double, wind_speed_10m double, body string, readable boolean, weather_date date"
+)
+
+
+def compact_records(spark: SparkSession, files: str, store_path: str) -> None:
+    """Merge a folder of JSON files, one for each record, into few Parquet files by event date.
+
+    Only keys that the compacted store doesn't hold yet are added, so a daily run
+    takes in the new files and a rerun adds nothing. A file that isn't one JSON
+    object is kept with its key and content: its key still counts as stored.
+    """
+    new = read_record_files(spark, files).join(read_compacted(spark, store_path), "object_key", "left_anti")
+    parsed = _parsed_records(new).withColumn("readable", F.coalesce("readable", F.lit(False)))
+    rows = parsed.select(
+        "object_key", *RECORD_FIELDS, F.when(~F.col("readable"), F.col("body")).alias("body"),
+        "readable", F.to_date(parse_iso_time(F.col("quake_time"))).alias("weather_date"),
     )
-    return staged.select("object_key", F.inline(F.when(parsed.isNotNull(), F.array(fields))))
+    by = ["readable", "weather_date"]
+    rows.hint("rebalance", *by).write.mode("append").partitionBy(*by).parquet(store_path)
+
+
+def read_compacted(spark: SparkSession, store_path: str) -> DataFrame:
+    """All keys of a compacted store with ``weather_date``, typed fields and ``readable``; unreadable records have only a ``body``."""
+    return read_if_written(spark, store_path, COMPACT_SCHEMA)
 
 
 def weather_normalize(scanned: DataFrame) -> DataFrame:

@@ -19,21 +19,22 @@ from tests.rows import feature, lines_df, records_df, response, responses_df
 
 
 def test_delivered_features_come_back_whole_and_as_landed_lines(spark):
-    elements = [feature("new"), "null", "{}", "[1]", feature("other", _value=1)]
+    elements = [feature("new"), "null", "{}", "[1]", feature("other", _value=1), '"plain \\"text\\""', "62.0", feature("new")]
     body = '{"features": [' + ", ".join(elements) + "]}"
     polls = spark.createDataFrame([(7, dt.datetime(2024, 1, 1, 12), 200, body)], "poll_id long, requested_at timestamp, http_status int, body string")
     path = run_folder(spark, "test-raw")
     delivered, _ = job_ingest(spark, polls, path)
     found = {row.position: row for row in delivered.collect()}
-    assert [json.loads(found[at].feature) for at in range(5)] == [json.loads(text) for text in elements]
+    assert [json.loads(found[at].feature) for at in range(8)] == [json.loads(text) for text in elements]
     assert {(row.poll_id, row.ingest_date) for row in found.values()} == {(7, dt.date(2024, 1, 1))}
-    # The files themselves hold usable features.
-    assert {"id", "properties", "geometry"} <= set(spark.read.json(path).columns)
+    # Each line of the files is exactly one feature.
+    written = [row.value for row in spark.read.option("recursiveFileLookup", True).text(path).collect()]
+    assert sorted(map(json.loads, written), key=str) == sorted(map(json.loads, elements), key=str)
 
     lines = read_line_files(spark, path)
     parsed = {row.id: row for row in parse_feed_lines(latest_day_lines(lines, dt.datetime(2024, 1, 2, 3))).collect() if row.id}
     assert parsed.keys() == {"new", "other"} and parsed["new"].magnitude == 1.24
-    assert lines.select("line_id").distinct().count() == 5 and lines.where("line_id >= 0").isEmpty()
+    assert lines.select("line_id").distinct().count() == 8 and lines.where("line_id >= 0").isEmpty()
 
 
 def test_weather_objects_read_from_files_as_from_the_table(spark):
