@@ -236,3 +236,25 @@ def match_distance_profile(matched: DataFrame) -> DataFrame:
         F.count_if(d > 1).alias("further"),
         F.max(d).alias("max_distance_hours"),
     )
+
+
+def event_hour_temperature(matched: DataFrame) -> DataFrame:
+    """Whether events come at warm hours: the mean of hour minus day temperature, in one row.
+
+    ``matched`` has ``event_ms``, ``hourly`` and ``match_index``. The hour
+    temperature is the reading at the match; the day's is the mean of all readings
+    on the event's UTC date in the same series. Events that lack either are left
+    out. Returns ``events``, ``mean_difference`` and its ``standard_error`` (null
+    below two events). Each reading is taken relative to the event's hour, so a
+    constant added to all of them changes nothing, not even by rounding.
+    """
+    day = F.to_date(epoch_ms_to_timestamp(F.col("event_ms")))
+    reading = lambda at: F.nanvl(F.get(_hourly("temperature_2m"), at), F.lit(None).cast("double"))
+    same_day = F.transform(_hourly("time"), lambda text, at: F.when(F.to_date(parse_hour_entry(text)) == day, reading(at) - F.col("hour")))
+    known = F.filter("same_day", lambda above: above.isNotNull())
+    mean = F.aggregate(known, F.lit(0.0), lambda total, above: total + above) / F.nullif(F.size(known), F.lit(0))
+    above_day = matched.withColumn("hour", reading(F.col("match_index"))).withColumn("same_day", same_day).select((-mean).alias("above"))
+    return above_day.agg(
+        F.count("above").alias("events"), F.avg("above").alias("mean_difference"),
+        (F.stddev_samp("above") / F.sqrt(F.count("above"))).alias("standard_error"),
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seismolake.operators.events import transformable_events
+from seismolake.session import staged
 from seismolake.sources.weather_store import weather_normalize, weather_record_scan
 
 PROCESSED_COLUMNS = (
@@ -109,3 +110,32 @@ def transform_processed(spark: SparkSession, parsed: DataFrame, records: DataFra
     """Join, write the processed dataset to ``path`` (replacing it) and read it back."""
     write_processed(processed_rows(parsed, records), path)
     return read_processed(spark, path)
+
+
+def touched_dates(new_lines: DataFrame, new_records: DataFrame) -> DataFrame:
+    """``quake_date`` of every date that new parsed lines or new weather records can add processed rows to."""
+    events = transformable_events(new_lines).select("quake_date")
+    weather = weather_normalize(weather_record_scan(new_records)).select("weather_date")
+    return events.union(weather).where(F.col("quake_date").isNotNull()).distinct()
+
+
+def refresh_processed(parsed: DataFrame, records: DataFrame, dates: DataFrame, path: str) -> None:
+    """Replace the partitions of ``dates`` in the processed dataset at ``path`` by what all lines and records give now.
+
+    The files of all other dates stay as they are. New lines meet earlier records
+    and new records meet earlier lines, since each date is joined as a whole. With
+    the same input a rerun writes the same rows.
+    """
+    # One row for each calendar day from year 1 to 9999 at most, so a copy fits every task.
+    days = F.broadcast(staged(dates, "touched_dates"))
+    events = transformable_events(parsed).drop("line_id").join(days, "quake_date", "left_semi")
+    weather = weather_normalize(weather_record_scan(records)).drop("object_key")
+    weather = weather.join(days.toDF("weather_date"), "weather_date", "left_semi")
+    (
+        geo_date_join(events, weather)
+        .hint("rebalance", "quake_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("quake_date")
+        .parquet(path)
+    )

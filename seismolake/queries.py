@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from seismolake.functions.time import utc_timestamp
-from seismolake.operators import analytics, coverage, events, quality, weather
-from seismolake.plans import enrich, transform, workflow
+from seismolake.operators import aftershocks, analytics, coverage, events, quality, weather
+from seismolake.operators import feed_gaps as gaps
+from seismolake.plans import enrich, publish, transform, workflow
 from seismolake.plans.ingest import job_ingest
 from seismolake.session import run_folder
 from seismolake.sources import catalog, feed, files, raw_lines, weather_store
@@ -410,3 +411,28 @@ def match_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         _lines(spark, data_dir), read_table(spark, data_dir, WEATHER_RESPONSES), CLOCK
     )
     return weather.match_distance_profile(matched)
+
+
+# ---- one row per event, and findings over events -----------------------------
+
+
+def gold_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "gold_per_event")
+    table = f"seismolake_{root.rsplit('-', 1)[-1]}.earthquake_weather_per_event"
+    lines, records = _lines(spark, data_dir), read_table(spark, data_dir, WEATHER_RECORDS)
+    return publish.publish_per_event(spark, lines, records, table, f"{root}/gold")
+
+
+def main_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aftershocks.main_shocks(events.latest_event_version(_lines(spark, data_dir)))
+
+
+def event_hour_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = events.latest_versions_only(_lines(spark, data_dir)).where("id is not null")
+    return weather.event_hour_temperature(
+        enrich.nearest_hour_match(latest, read_table(spark, data_dir, WEATHER_RESPONSES), CLOCK)
+    )
+
+
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gaps.feed_gaps(read_table(spark, data_dir, QUAKE_FEED))

@@ -15,7 +15,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -65,3 +65,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of a job: ``<checkpoint root>/seismolake/<name>-<id>``."""
     return f"{checkpoint_root(spark)}/seismolake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a table in a run folder and read it from there.
+
+    Later steps don't compute it again, and a lost executor costs only its own work.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
