@@ -2,8 +2,11 @@
 
 Each line with a word is judged by itself. It fails if it is
 
-* navigation: a third of its words or more are lone separators such as ``|``;
-* open: it ends without closing punctuation and has fewer than eight words;
+* navigation: a third of its words or more are lone separators such as ``|``,
+  not counting the dash or star that begins an item of a list;
+* open: it ends without closing punctuation and has fewer than eight words, and
+  so does a line beside it. Headings stand alone, and items of a list begin with
+  a dash, a star, a bullet or a number, so both stay;
 * noise: over a tenth of its characters are symbols, or a third of its words
   or more carry exclamation marks;
 * boilerplate: a fifth of its words or more belong to phrases of ``BOILERPLATE``,
@@ -149,11 +152,20 @@ def assess(data: np.ndarray, bounds: np.ndarray) -> Assessment:
         | data[final - 1]
     )
     closed = CLOSING[data[final - 1]] | np.isin(tail, WIDE_CLOSING)
+    marks = np.append(0, np.cumsum(data == 33))
+    loud = np.append(0, np.cumsum(marks[ends] > marks[starts]))
+    is_open = ~closed & (count < OPEN_LINE_WORDS)
+    beside = np.zeros(len(count), bool)
+    beside[1:] |= is_open[:-1] & (line_owner[1:] == line_owner[:-1])
+    beside[:-1] |= is_open[1:] & (line_owner[1:] == line_owner[:-1])
+    head, size = data[starts[first]], (ends - starts)[first]
+    bullet = (size == 3) & (head == 0xE2) & (data[np.minimum(starts[first] + 1, len(data) - 1)] == 0x80)
+    listed = ((size == 1) & ((head == 45) | (head == 42))) | bullet | ((head >= 48) & (head < 58) & np.isin(data[ends[first] - 1], (41, 46)))
     fails = (
-        (3 * (lone[last] - lone[first]) >= count)
-        | (~closed & (count < OPEN_LINE_WORDS))
+        (3 * (lone[last] - lone[first] - (listed & (lone[first + 1] > lone[first]))) >= count)
+        | (is_open & beside & ~listed)
         | (10 * in_lines(symbols) > line_letters)
-        | (3 * in_lines(data == 33) >= count)
+        | (3 * (loud[last] - loud[first]) >= count)
     )
     lower, phrase_words = LOWER[data].tobytes(), np.zeros(len(line_starts), np.int64)
     for phrase in BOILERPLATE:

@@ -6,8 +6,10 @@ All texts, conversations and personal data here are invented for the tests.
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,7 +27,7 @@ def sentence(seed, size=40):
     return " ".join(pick.choice(WORDS) + str(pick.randint(0, 99)) for _ in range(size)) + "."
 
 
-ODD = [None, "", " \n\t", "a", "x" * 20_000, "é🙂 <|endoftext|>\r\n\x00", "word " * 5_000]
+ODD = [None, "", " \n\t", "a", "x" * 20_000, "é🙂 <|endoftext|>\r\n\x00", "word " * 5_000, "a |\n\n#b\na |\n \na |\nb"]
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +62,9 @@ def test_quality_measures(documents, nothing):
         words = re.findall(r"[^\x20\x09-\x0D]+", texts[row.doc_id])
         windows = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
         repeated = {i + j for i in range(len(words) - 4) if windows[tuple(words[i : i + 5])] > 1 for j in range(5)}
+        lines = [line for line in texts[row.doc_id].split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+        assert (row.n_symbols, row.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", texts[row.doc_id])), len(lines) - len(set(lines)))
         assert row.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
     assert quality.quality_report(nothing).count() == quality.clean_documents(nothing).count() == 0
 
@@ -72,6 +76,12 @@ def test_cleaning_drops_lines_then_documents(spark):
     assert [(row.doc_id, row.text) for row in kept] == [(1, f"{sentence(1)}\n{sentence(2)}")]
 
 
+def test_headings_lists_and_one_loud_word_stay_but_menus_go(spark):
+    text = f"The old mill\n{sentence(1)}\n- flour\n- bread\n2. fish\nHome\nAbout us\nNews\n{sentence(2)}\nWe loved the quiet garden and the mill!!!\nBuy! now! cheap!"
+    kept = quality.clean_documents(spark.createDataFrame([(1, text, "")], DOCUMENTS)).first().text
+    assert kept == f"The old mill\n{sentence(1)}\n- flour\n- bread\n2. fish\n{sentence(2)}\nWe loved the quiet garden and the mill!!!"
+
+
 def test_a_long_line_may_mention_boilerplate(spark):
     article = f"{sentence(1)} The privacy policy of the mill is old. {sentence(2)}"
     rows = [(1, article, ""), (2, f"{article}\nRead our privacy policy and terms of use.", "")]
@@ -128,6 +138,49 @@ def test_edited_benchmark_items_are_found_and_others_are_not(spark, nothing):
     assert decontamination.find_leaks(nothing, items).count() == 0
 
 
+def fewest_edits(item, text):
+    """The edits between an item and the passage of a text that is most like it."""
+    row = [0] * (len(text) + 1)
+    for i, own in enumerate(item, 1):
+        last, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(last[j - 1] + (own != other), last[j] + 1, row[j - 1] + 1))
+    return min(row)
+
+
+def test_benchmark_items_match_a_plain_search_with_edits(spark):
+    pick, frame = random.Random(9), "    return self.value_of(the_name)  # see"
+    items = [(at, f"{frame} {sentence(100 + at, 9)}") for at in range(decontamination.COMMON + 9)] + [(500, frame), (501, frame * 3)]
+    texts = []
+    for at in range(60):
+        passage = list(items[pick.randrange(20)][1] if at % 6 else frame * 3)
+        for _ in range(pick.randrange(14)):
+            passage[pick.randrange(len(passage))] = pick.choice(["", "y", "zz"])
+        texts.append(f"{sentence(at, 5)} {''.join(passage)} {frame}")
+    index = decontamination.ItemIndex(items)
+    fold = lambda text: re.sub(r"\s+", " ", text.strip().lower())
+    allowed = {keys[0]: int(index.edits[at]) if at < index.n_edited else 0 for at, keys in enumerate(index.keys)}
+    expected = {(at, key, edits) for at, text in enumerate(texts) for key, item in [*items[:20], *items[-2:]]
+                if (edits := fewest_edits(fold(item), fold(text))) <= allowed[key]}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id int, text string"))
+    assert {tuple(row) for row in found.collect() if row.item_id < 20 or row.item_id >= 500} == expected
+    assert allowed[500] == 0 and allowed[501] < 3 < allowed[0] and {edits for _, _, edits in expected} > {0, 1}
+
+
+def test_code_with_lines_that_all_items_share_needs_little_memory():
+    """The code is made up for the test."""
+    pick = random.Random(2)
+    lines = lambda seed: "".join(f"\n            self.items[{pick.getrandbits(20)}] = None" for _ in range(8))
+    index = decontamination.ItemIndex([(at, lines(at)) for at in range(3_000)])
+    source = (lines(0) * 600 + index.texts[7].tobytes().decode()).encode()
+    tracemalloc.start()
+    text, item, edits = index.leaks(np.frombuffer(source, np.uint8), np.array([0, len(source)]))
+    assert tracemalloc.get_traced_memory()[1] < 400 << 20
+    tracemalloc.stop()
+    assert (0, 7, 0) in set(zip(text.tolist(), item.tolist(), edits.tolist(), strict=True))
+
+
 def test_short_benchmark_items_are_found_as_whole_words(spark):
     items = spark.createDataFrame([(1, "What is 7 x 8?"), (2, "Name a heron"), (3, "name a heron"), (4, " ")], "item_id long, text string")
     texts = ["Quiz: what is\n7 x 8? Say it.", "name a herons", "(Name a heron)", "rename a heron", "what is 7 x 9?", "name a", " heron"]
@@ -161,6 +214,33 @@ def test_context_finds_identifiers_but_not_numbers_that_mostly_fail(spark):
     assert all(spans[at] for at in range(21, 39)) and not any(spans[at] for at in range(39, 55))
 
 
+def test_context_finds_identifiers_of_a_new_shape(spark):
+    """The addresses and staff numbers are made up for the test."""
+    pick = random.Random(6)
+    seeds = [f"{sentence(at, 4)} you can reach me at user{at}@mail.example.com any day" for at in range(60)]
+    staff = [f"{sentence(at, 4)} you can reach me at EMP/{pick.randrange(10**5)}-x {sentence(at, 3)}" for at in range(10)]
+    plain = [f"{sentence(at, 4)} we sold {pick.randrange(10**5)} jars at {pick.randrange(10**5)} each" for at in range(60)]
+    docs = spark.createDataFrame(list(enumerate(seeds + staff + plain)), "doc_id long, text string")
+    spans = {row.doc_id: row.spans for row in personal_data.personal_data_report(docs).collect()}
+    right = 0
+    for at, text in enumerate(staff, len(seeds)):
+        start = text.index("EMP/")
+        right += spans[at] == f"email:{start}:{text.index('-x') + 2}"
+    wrong = sum(bool(spans[at]) for at in range(len(seeds) + len(staff), len(spans)))
+    assert right == len(staff) and not wrong  # all found, at a precision of 1
+
+
+def test_texts_full_of_matches_take_time_in_proportion(spark):
+    """The addresses are made up for the test."""
+    many = 20_000
+    text = " é ".join(f"u{at}@mail.example.com {at}" for at in range(many))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    report = personal_data.personal_data_report(docs).first()
+    found = [f"email:{match.start()}:{match.end()}" for match in re.finditer(r"\S+@\S+", text)]
+    assert report.n_email == many and report.base_sha256 == hashlib.sha256(",".join(found).encode()).hexdigest()
+    assert personal_data.mask_personal_data(docs).first().text == re.sub(r"\S+@\S+", "<EMAIL>", text)
+
+
 def test_rows_without_an_id_or_with_a_shared_one_are_masked_by_their_own_text(spark):
     """The addresses are made up for the test."""
     rows = [(None, "ask ann@example.com now"), (7, "the first text names bob@example.com"), (7, "cy@example.org wrote another text")]
