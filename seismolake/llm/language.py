@@ -5,78 +5,118 @@ into pieces in many ways, and its probability is the sum over all of them,
 which a forward pass over its bytes gives without listing any. A text's
 language is the one that makes its words likeliest.
 
-Piece probabilities are fitted by expectation-maximisation on the words of at
-most about ``SAMPLE_TEXTS`` labelled texts. Scoring covers every word of every
-text.
+Piece probabilities are fitted by expectation-maximisation on about
+``SAMPLE_BYTES`` of words from each language. Every word of every labelled text
+has the same chance to be among them as others of its language, so rare languages
+are learned as well as common ones, and one very long text can't fill the sample.
+Scoring covers every word of every text.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.llm.byte_bpe import load, tokenizer_path
-from seismolake.llm.ragged import NO_LETTER, SubstringHashes, fold_case, map_pieces, owners, word_spans
+from seismolake.llm.ragged import NO_LETTER, SubstringHashes, fold_case, map_pieces, mix, owners, word_spans
 
-SAMPLE_TEXTS = 4000
+SAMPLE_BYTES = 500_000
 ROUNDS = 3
-#: Longer pieces of the vocabulary are left out; single bytes are always there.
-PIECE_BYTES = 8
+#: Pieces up to this size are looked up as whole numbers, longer ones by a hash.
+SHORT_BYTES = 8
 #: Longer runs of letters are scored in parts of this size, so products stay within a double.
 WORD_BYTES = 32
 UNKNOWN = "und"
 
-_MASKS = np.array([(1 << (8 * size)) - 1 for size in range(PIECE_BYTES + 1)], np.uint64)
+_MASKS = np.array([(1 << (8 * size)) - 1 for size in range(SHORT_BYTES + 1)], np.uint64)
+
+
+class Lattice(NamedTuple):
+    """The vocabulary pieces within some words."""
+
+    #: For each size up to ``SHORT_BYTES``, the piece that begins at each byte; the vocabulary's size where there is none.
+    short: list[np.ndarray]
+    #: Start, size and number of each longer piece. There are few.
+    start: np.ndarray
+    size: np.ndarray
+    piece: np.ndarray
+
+
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each byte on as one number."""
+    return np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
 
 
 class PieceModel:
     """Probabilities by piece and language, with the forward pass over words."""
 
     def __init__(self, path: str):
-        pieces = sorted({piece for piece in (s.strip().lower() for s in load(path).strings) if 0 < len(piece) <= PIECE_BYTES} | {bytes([b]) for b in range(256)})
-        self.codes, self.places = [], []
-        for size in range(1, PIECE_BYTES + 1):
-            own = [(int.from_bytes(piece, "little"), at) for at, piece in enumerate(pieces) if len(piece) == size]
-            own.sort()
+        # No word part is longer than WORD_BYTES, so no longer piece can be in one.
+        pieces = sorted({piece for piece in (s.strip().lower() for s in load(path).strings) if 0 < len(piece) <= WORD_BYTES} | {bytes([b]) for b in range(256)})
+        self.codes, self.places, self.size = [], [], len(pieces)
+        for size in range(1, SHORT_BYTES + 1):
+            own = sorted((int.from_bytes(piece, "little"), at) for at, piece in enumerate(pieces) if len(piece) == size)
             self.codes.append(np.array([code for code, _ in own], np.uint64))
             self.places.append(np.array([at for _, at in own], np.int64))
-        self.size = len(pieces)
-
-    def lattice(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-        """For each piece size, the piece that begins at each byte of a word; ``size`` where there is none."""
-        padded = np.append(data, np.zeros(8, np.uint8))
-        eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
+        self.long = {}
+        for size in sorted({len(piece) for piece in pieces if len(piece) > SHORT_BYTES}):
+            own = np.array([at for at, piece in enumerate(pieces) if len(piece) == size])
+            data = np.frombuffer(b"".join(pieces[at] for at in own), np.uint8)
+            starts = np.arange(len(own)) * size
+            codes, heads = SubstringHashes(data).of(starts, starts + size), _eights(data)[starts]
+            order = np.argsort(codes)
+            self.long[size] = np.unique(heads), codes[order], own[order]
+
+    def lattice(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Lattice:
+        """All pieces that lie within the words."""
+        eights, hashes = _eights(data), SubstringHashes(data)
         room = np.zeros(len(data) + 1, np.int64)
         sizes = ends - starts
         inside = np.repeat(starts - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum())
         room[inside] = np.repeat(ends, sizes) - inside
-        found = []
-        for size, codes, places in zip(range(1, PIECE_BYTES + 1), self.codes, self.places, strict=True):
+        short, long = [], [(np.zeros(0, np.int64),) * 3]
+        for size, codes, places in zip(range(1, SHORT_BYTES + 1), self.codes, self.places, strict=True):
             piece = np.full(len(data) + 1, self.size)
             at = np.flatnonzero(room >= size)
             wanted = eights[at] & _MASKS[size]
             place = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
             piece[at] = np.where(codes[place] == wanted, places[place], self.size)
-            found.append(piece)
-        return found
+            short.append(piece)
+        for size, (heads, codes, places) in self.long.items():
+            at = np.flatnonzero(room >= size)
+            at = at[heads[np.minimum(np.searchsorted(heads, eights[at]), len(heads) - 1)] == eights[at]]
+            wanted = hashes.of(at, at + size)
+            place = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
+            same = codes[place] == wanted
+            long.append((at[same], np.full(same.sum(), size), places[place[same]]))
+        return Lattice(short, *(np.concatenate(part) for part in zip(*long, strict=True)))
 
     @staticmethod
-    def forward(weights: np.ndarray, lattice: list[np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Summed probability of every word's beginning up to each byte, by language."""
+    def forward(weights: np.ndarray, lattice: Lattice, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Summed probability of every word's beginning up to each byte, by language; words in order of their start."""
         sizes, order = ends - starts, np.argsort(starts - ends, kind="stable")
-        sums = np.zeros((len(lattice[0]) + len(starts), weights.shape[1]))
+        sums = np.zeros((len(lattice.short[0]) + len(starts), weights.shape[1]))
         # Each word has one place more than it has bytes, for the empty beginning.
         base = starts + np.arange(len(starts))
         sums[base] = 1
+        word = np.searchsorted(starts, lattice.start, "right") - 1
+        step_of = lattice.start + lattice.size - starts[word]
+        by_step = np.argsort(step_of, kind="stable")
+        edges = np.searchsorted(step_of[by_step], np.arange(WORD_BYTES + 2))
         for step in range(1, int(sizes.max(initial=0)) + 1):
             live = order[: np.searchsorted(-sizes[order], -step, "right")]
             total = np.zeros((len(live), weights.shape[1]))
-            for size in range(1, min(step, PIECE_BYTES) + 1):
-                piece = lattice[size - 1][starts[live] + step - size]
+            for size in range(1, min(step, SHORT_BYTES) + 1):
+                piece = lattice.short[size - 1][starts[live] + step - size]
                 total += sums[base[live] + step - size] * weights[piece]
             sums[base[live] + step] = total
+            long = by_step[edges[step] : edges[step + 1]]
+            to = base[word[long]] + step
+            np.add.at(sums, to, sums[to - lattice.size[long]] * weights[lattice.piece[long]])
         return sums
 
     def word_logs(self, weights: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -84,23 +124,25 @@ class PieceModel:
         sums = self.forward(weights, self.lattice(data, starts, ends), starts, ends)
         return np.log(sums[ends + np.arange(len(starts))])
 
-    def fit(self, words: list[str], counts: np.ndarray) -> np.ndarray:
+    def fit(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
         """Piece probabilities from words and how often each language has them."""
-        encoded = [word.encode() for word in words]
-        ends = np.cumsum([len(word) for word in encoded], dtype=np.int64)
+        ends = np.cumsum([len(word) for word in words], dtype=np.int64)
         starts = np.append(0, ends[:-1])
-        data = np.frombuffer(b"".join(encoded), np.uint8)
+        data = np.frombuffer(b"".join(words), np.uint8)
         lattice = self.lattice(data, starts, ends)
         languages = counts.shape[1]
         weights = np.full((self.size + 1, languages), 1 / self.size)
         weights[-1] = 0
         # The same words backwards: a piece that ended at a byte begins at its mirror image.
-        mirrored = []
-        for size, piece in enumerate(lattice, 1):
+        mirrored, places = [], []
+        for size, piece in enumerate(lattice.short, 1):
             back = np.full(len(piece), self.size)
             at = np.flatnonzero(piece[:-1] < self.size)
             back[len(data) - at - size] = piece[at]
             mirrored.append(back)
+            places.append((at, size, piece[at]))
+        places.append((lattice.start, lattice.size, lattice.piece))
+        mirrored = Lattice(mirrored, len(data) - lattice.start - lattice.size, lattice.size, lattice.piece)
         back_starts, back_ends = len(data) - ends[::-1], len(data) - starts[::-1]
         owner = np.repeat(np.arange(len(words)), ends - starts)
         for _ in range(ROUNDS):
@@ -108,13 +150,12 @@ class PieceModel:
             after = self.forward(weights, mirrored, back_starts, back_ends)
             share = counts / np.maximum(before[ends + np.arange(len(words))], 1e-300)
             seen = np.full_like(weights, 0.01)
-            for size, piece in enumerate(lattice, 1):
-                at = np.flatnonzero(piece[:-1] < self.size)
+            for at, size, piece in places:
                 own = owner[at]
                 rest = after[len(data) - at - size + len(words) - 1 - own]
-                expected = before[at + own] * weights[piece[at]] * rest * share[own]
+                expected = before[at + own] * weights[piece] * rest * share[own]
                 for language in range(languages):
-                    seen[:, language] += np.bincount(piece[at], expected[:, language], minlength=len(seen))
+                    seen[:, language] += np.bincount(piece, expected[:, language], minlength=len(seen))
             seen[-1] = 0
             weights = seen / seen.sum(axis=0)
         return weights
@@ -129,17 +170,34 @@ def _spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return first, np.minimum(first + WORD_BYTES, np.repeat(ends, parts)), np.repeat(owners(before), parts)
 
 
+def _sampled_words(labelled: DataFrame) -> DataFrame:
+    """``lang``, ``word`` and ``n``: about ``SAMPLE_BYTES`` of words from each language, in the parts that scoring uses."""
+    sizes = labelled.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()  # one row for each language
+    shares = {row["lang"]: min(1.0, SAMPLE_BYTES / max(row["size"], 1)) for row in sizes}
+
+    def work(rows: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+        data = fold_case(data)
+        starts, ends, owner = _spans(data, bounds)
+        names = rows.column(0).to_pylist()
+        texts = SubstringHashes(data).of(bounds[:-1], bounds[1:])
+        chance = mix(texts[owner] + (starts - bounds[owner]).astype(np.uint64), 41) / 2.0**64
+        kept = np.flatnonzero(chance < np.array([shares[name] for name in names])[owner])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([names[at] for at in owner[kept]], pa.string()), pa.array([data[start:end].tobytes() for start, end in zip(starts[kept], ends[kept], strict=True)], pa.binary())],
+            names=["lang", "word"],
+        )
+
+    return map_pieces(labelled.select("lang", "text"), "text", work, "lang string, word binary").groupBy("lang", "word").agg(F.count("*").alias("n"))
+
+
 def _fitted(labelled: DataFrame, path: str) -> tuple[list[str], np.ndarray | None]:
-    total = labelled.count()
-    share = min(1.0, SAMPLE_TEXTS / max(total, 1))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z\x{80}-\x{10FFFF}]+"), F.lit(0))).alias("word"))
-    rows = words.groupBy("lang", F.left("word", F.lit(WORD_BYTES // 4)).alias("word")).count().toPandas()
-    if rows.empty:
+    rows = _sampled_words(labelled).toArrow()
+    if not rows.num_rows:
         return [], None
-    table = rows.pivot_table(index="word", columns="lang", values="count", aggfunc="sum", fill_value=0)
-    counts = table.to_numpy(float)
-    return list(table.columns), PieceModel(path).fit(list(table.index), counts / counts.sum(axis=0) * counts.sum())
+    languages, words = sorted(set(rows["lang"].to_pylist())), rows["word"].combine_chunks().dictionary_encode()
+    counts = np.zeros((len(words.dictionary), len(languages)))
+    counts[words.indices.to_numpy(), np.searchsorted(languages, rows["lang"].to_pylist())] = rows["n"].to_numpy()
+    return languages, PieceModel(path).fit(words.dictionary.to_pylist(), counts / counts.sum(axis=0) * counts.sum())
 
 
 def identify_language(df: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", path: str | None = None) -> DataFrame:

@@ -332,3 +332,35 @@ def test_language_and_toxicity_on_held_out_texts(spark, documents):
     odd = {row.doc_id: row.lang_pred for row in language.identify_language(documents, docs).collect()}
     assert odd[0] == odd[1] == odd[2] == "und"
     assert toxicity.score_toxicity(documents, docs.where("false")).where("score = 0").count() == documents.count()
+
+
+def test_word_probabilities_sum_over_all_segmentations():
+    model = language.PieceModel(byte_bpe.tokenizer_path())
+    words = [b"international", b"a", "straße".encode(), b"responsibilities", b"xqzj"]
+    pick, data = np.random.default_rng(3), np.frombuffer(b" ".join(words), np.uint8)
+    weights = np.append(pick.random((model.size, 2)), np.zeros((1, 2)), axis=0)
+    ends = np.cumsum([len(word) + 1 for word in words]) - 1
+    starts = ends - [len(word) for word in words]
+    pieces = {piece.strip().lower() for piece in byte_bpe.load(byte_bpe.tokenizer_path()).strings} | {bytes([b]) for b in range(256)}
+    number = {piece: at for at, piece in enumerate(sorted(piece for piece in pieces if 0 < len(piece) <= language.WORD_BYTES))}
+
+    def listed(word):
+        """The products of all ways to cut a word into pieces."""
+        if not word:
+            return [np.ones(2)]
+        return [weights[number[word[:at]]] * rest for at in range(1, len(word) + 1) if word[:at] in number for rest in listed(word[at:])]
+
+    found = np.exp(model.word_logs(weights, data, starts, ends))
+    assert b"international" in number
+    for word, sums in zip(words, found, strict=True):
+        np.testing.assert_allclose(sums, np.sum(listed(word), axis=0))
+
+
+def test_rare_languages_are_learned_too(spark):
+    pick = random.Random(4)
+    common, rare = "the and with of thing".split(), "der und nicht ein schlicht".split()
+    rows = [(" ".join(pick.choices(common, k=400)), "en") for _ in range(800)] + [(" ".join(rare), "de")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    texts = spark.createDataFrame([(1, "nicht schlicht und"), (2, "thing of the")], "doc_id long, text string")
+    found = {row.doc_id: row.lang_pred for row in language.identify_language(texts, labelled).collect()}
+    assert found == {1: "de", 2: "en"}
