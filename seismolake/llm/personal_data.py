@@ -109,9 +109,10 @@ def _fixed_spans(text: Column) -> Column:
 def _spans_of(text: Column, kind: str, at: int) -> Column:
     """Spans of one form. Most texts hold none, which a plain search for a mark tells at once."""
     marks = {"email": text.contains("@"), "ip": text.contains("."), "phone": text.contains("+")}
+    digit = text.rlike("[0-9]")
     good = F.filter(_found(text, FORMS[kind]), lambda span: _is_kind(kind, span["value"]))
     spans = F.transform(good, lambda span: F.struct(F.lit(at).alias("kind"), span["start"].alias("start"), span["end"].alias("end")))
-    return F.when(marks.get(kind, text.rlike(FORMS[kind])), spans).otherwise(F.array().cast(_SPANS))
+    return F.when(marks.get(kind, digit), spans).otherwise(F.array().cast(_SPANS))
 
 
 def _instances(text: Column, spans: Column) -> Column:
@@ -141,7 +142,8 @@ def _instances(text: Column, spans: Column) -> Column:
 
     none = F.array().cast("array<struct<start:int,end:int,instance:bigint,patterns:array<bigint>,place:bigint,kind:int>>")
     both = F.struct(_found(text, INSTANCE).alias("found"), spans.alias("spans"))
-    return _with(both, lambda both: F.when(F.size(both["found"]) > 0, described(both)).otherwise(none))
+    words = _with(both, lambda both: F.when(F.size(both["found"]) > 0, described(both)).otherwise(none))
+    return F.when(text.rlike("[0-9@]"), words).otherwise(none)
 
 
 def _trusted_patterns(instances: DataFrame) -> DataFrame:
