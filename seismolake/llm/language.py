@@ -14,6 +14,7 @@ Scoring covers every word of every text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ ROUNDS = 3
 SHORT_BYTES = 8
 #: Longer runs of letters are scored in parts of this size, so products stay within a double.
 WORD_BYTES = 32
+#: A task stops adding to its known words beyond this many.
+KNOWN_WORDS = 200_000
 UNKNOWN = "und"
 
 _MASKS = np.array([(1 << (8 * size)) - 1 for size in range(SHORT_BYTES + 1)], np.uint64)
@@ -51,6 +54,10 @@ def _eights(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
 
 
+def _slot(eights: np.ndarray) -> np.ndarray:
+    return (eights * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
+
+
 class PieceModel:
     """Probabilities by piece and language, with the forward pass over words."""
 
@@ -62,14 +69,18 @@ class PieceModel:
             own = sorted((int.from_bytes(piece, "little"), at) for at, piece in enumerate(pieces) if len(piece) == size)
             self.codes.append(np.array([code for code, _ in own], np.uint64))
             self.places.append(np.array([at for _, at in own], np.int64))
-        self.long = {}
+        self.long, heads = {}, []
         for size in sorted({len(piece) for piece in pieces if len(piece) > SHORT_BYTES}):
             own = np.array([at for at, piece in enumerate(pieces) if len(piece) == size])
             data = np.frombuffer(b"".join(pieces[at] for at in own), np.uint8)
             starts = np.arange(len(own)) * size
-            codes, heads = SubstringHashes(data).of(starts, starts + size), _eights(data)[starts]
+            codes = SubstringHashes(data).of(starts, starts + size)
             order = np.argsort(codes)
-            self.long[size] = np.unique(heads), codes[order], own[order]
+            self.long[size] = codes[order], own[order]
+            heads.append(_eights(data)[starts])
+        #: The first bytes of all longer pieces, with a table that rules out most others at once.
+        self.heads, self.slots = np.unique(np.concatenate([np.zeros(0, np.uint64), *heads])), np.zeros(1 << 16, bool)
+        self.slots[_slot(self.heads)] = True
 
     def lattice(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Lattice:
         """All pieces that lie within the words."""
@@ -86,9 +97,11 @@ class PieceModel:
             place = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
             piece[at] = np.where(codes[place] == wanted, places[place], self.size)
             short.append(piece)
-        for size, (heads, codes, places) in self.long.items():
-            at = np.flatnonzero(room >= size)
-            at = at[heads[np.minimum(np.searchsorted(heads, eights[at]), len(heads) - 1)] == eights[at]]
+        near = np.flatnonzero(room > SHORT_BYTES)
+        near = near[self.slots[_slot(eights[near])]]
+        near = near[np.isin(eights[near], self.heads)]
+        for size, (codes, places) in self.long.items():
+            at = near[room[near] >= size]
             wanted = hashes.of(at, at + size)
             place = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
             same = codes[place] == wanted
@@ -161,6 +174,29 @@ class PieceModel:
         return weights
 
 
+class KnownWords:
+    """Log probabilities of the words that a task met first, the common ones among them."""
+
+    def __init__(self, languages: int):
+        self.codes, self.values = np.zeros(0, np.uint64), np.zeros((0, languages))
+
+    def logs(self, codes: np.ndarray, score: Callable[[np.ndarray], np.ndarray], places: np.ndarray) -> np.ndarray:
+        """Values for sorted ``codes``; ``score`` gives those of unknown ones, asked for in order of ``places``."""
+        found = np.zeros((len(codes), self.values.shape[1]))
+        at = np.searchsorted(self.codes, codes)
+        old = np.flatnonzero(at < len(self.codes))
+        old = old[self.codes[at[old]] == codes[old]]
+        found[old] = self.values[at[old]]
+        new = np.setdiff1d(np.arange(len(codes)), old, assume_unique=True)
+        new = new[np.argsort(places[new])]
+        found[new] = score(new)
+        if len(self.codes) < KNOWN_WORDS:
+            merged = np.append(self.codes, codes[new])
+            order = np.argsort(merged)
+            self.codes, self.values = merged[order], np.append(self.values, found[new], axis=0)[order]
+        return found
+
+
 def _spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Letter runs of a piece, in parts of at most ``WORD_BYTES``, and the text of each."""
     starts, ends, before = word_spans(data, bounds, NO_LETTER)
@@ -212,6 +248,7 @@ def identify_language(df: DataFrame, labelled: DataFrame, key: str = "doc_id", t
     languages, weights = _fitted(labelled.select("text", "lang").dropna(), path)
     names = np.array([*languages, UNKNOWN], object)
     models: list[PieceModel] = []
+    known = KnownWords(len(languages))
 
     def work(rows: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
         texts = len(bounds) - 1
@@ -221,10 +258,8 @@ def identify_language(df: DataFrame, labelled: DataFrame, key: str = "doc_id", t
                 models.append(PieceModel(path))
             data = fold_case(data)
             starts, ends, owner = _spans(data, bounds)
-            _, one, own = np.unique(SubstringHashes(data).of(starts, ends), return_index=True, return_inverse=True)
-            order = np.argsort(one)
-            one, rank = one[order], np.argsort(order)
-            logs = models[0].word_logs(weights, data, starts[one], ends[one])[rank][own]
+            codes, one, own = np.unique(SubstringHashes(data).of(starts, ends), return_index=True, return_inverse=True)
+            logs = known.logs(codes, lambda new: models[0].word_logs(weights, data, starts[one[new]], ends[one[new]]), one)[own]
             totals = np.stack([np.bincount(owner, logs[:, at], minlength=texts) for at in range(len(languages))], axis=1)
             chances = np.exp(totals - totals.max(axis=1, keepdims=True))
             chances /= chances.sum(axis=1, keepdims=True)
