@@ -11,6 +11,7 @@ from seismolake.operators.events import (
     with_event_date,
     with_weather_key,
 )
+from seismolake.sources.raw_lines import arrival_date
 from seismolake.sources.weather_store import weather_normalize, weather_record_scan
 
 CELL = ("latitude", "longitude", "quake_date")
@@ -104,3 +105,14 @@ def stale_gold_magnitudes(gold: DataFrame, parsed: DataFrame) -> DataFrame:
         .where(~F.col("gold_magnitude").eqNullSafe(F.col("latest_magnitude")))
         .select("id", "gold_magnitude", "latest_magnitude", "gold_rows")
     )
+
+
+def unenriched_backlog(parsed: DataFrame, stored: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per arrival date: enrichable lines, those whose ``weather_key`` is not among the ``stored`` ones,
+    and how many of these a run over all days would still enrich (``outcomes`` has ``line_id, outcome``)."""
+    keyed = with_weather_key(enrichable_events(parsed)).select("line_id", arrival_date(F.col("file_path")).alias("ingest_date"), "weather_key")
+    stored = stored.select("weather_key").distinct().withColumn("stored", F.lit(True))
+    left = F.col("stored").isNull()
+    return keyed.join(stored, "weather_key", "left").join(outcomes, "line_id").groupBy("ingest_date").agg(
+        F.count("*").alias("lines"), F.count_if(left).alias("backlog_lines"), F.count_if(left & (F.col("outcome") == "enriched")).alias("answerable_lines")
+    )

@@ -436,3 +436,9 @@ def event_hour_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.feed_gaps(read_table(spark, data_dir, QUAKE_FEED))
+
+
+def unenriched_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = read_table(spark, data_dir, WEATHER_RECORDS).selectExpr("object_key AS weather_key")
+    stored = stored.union(enrich_latest_day(spark, data_dir).select("weather_key"))
+    return coverage.unenriched_backlog(_lines(spark, data_dir), stored, enrich_outcomes(spark, data_dir))
