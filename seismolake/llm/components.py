@@ -28,6 +28,14 @@ def settle(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to clash with no column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def number_rows(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a settled table with an id of its own for every row, in the column ``name``."""
     return settle(df.withColumn(name, F.monotonically_increasing_id()))

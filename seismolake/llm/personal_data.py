@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.llm.components import number_rows, settle
+from seismolake.llm.components import free_name, number_rows, settle
 
 KINDS = ("email", "ip", "card", "phone")
 #: A seed that is reported with what contexts find, not with the fixed forms.
@@ -245,8 +245,9 @@ def mask_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     All rows and columns stay, null texts too. No column needs to be unique or
     filled: each row is masked by what is found in its own text.
     """
-    numbered = number_rows(df, "__row")
-    spans = find_personal_data(numbered, "__row", text).where(F.size("spans") > 0)
-    joined = numbered.join(settle(spans.select("__row", F.col("spans").alias("__spans"))).hint("merge"), "__row", "left")
-    masked = F.when(F.col("__spans").isNull(), F.col(text)).otherwise(_masked(F.col(text), F.col("__spans")))
+    row, found = free_name(df, "row"), free_name(df, "found")
+    numbered = number_rows(df, row)
+    spans = find_personal_data(numbered, row, text).where(F.size("spans") > 0)
+    joined = numbered.join(settle(spans.select(row, F.col("spans").alias(found))).hint("merge"), row, "left")
+    masked = F.when(F.col(found).isNull(), F.col(text)).otherwise(_masked(F.col(text), F.col(found)))
     return joined.withColumn(text, masked).select(df.columns)
