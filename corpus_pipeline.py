@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.llm import byte_bpe, decontamination, near_duplicates, personal_data, quality
-from seismolake.llm.components import number_rows
+from seismolake.llm.components import free_name, number_rows
 from seismolake.session import run_folder
 
 
@@ -27,11 +27,13 @@ def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group that shares 80 % of its five-word shingles: the one with the smallest ``doc_id``, if any has one."""
-    numbered = number_rows(docs, "__row")
-    groups = near_duplicates.near_duplicate_groups(numbered, key="__row", words=5, percent=80).select("__row", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first")
-    kept = numbered.select("__row", "doc_id").join(groups.hint("merge"), "__row").groupBy("component_id").agg(first).select("first.__row")
-    return numbered.join(kept.hint("merge"), "__row", "left_semi").select(docs.columns)
+    row = free_name(docs, "row")
+    numbered = number_rows(docs, row)
+    groups = near_duplicates.near_duplicate_groups(numbered, key=row, words=5, percent=80).select(row, "component_id")
+    ids = numbered.select(row, F.col("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", row)).alias("first")
+    kept = ids.join(groups.hint("merge"), row).groupBy("component_id").agg(first).select(F.col("first")[row].alias(row))
+    return numbered.join(kept.hint("merge"), row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
