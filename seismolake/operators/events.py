@@ -210,3 +210,21 @@ def place_daily_activity(parsed: DataFrame) -> DataFrame:
             F.max("magnitude").alias("max_magnitude"),
         )
     )
+
+
+def magnitude_slope(latest: DataFrame) -> DataFrame:
+    """Per UTC month: the magnitude from which on events are recorded completely, and how fast counts fall above it.
+
+    ``latest`` has one row for each event. The most frequent magnitude, to one
+    decimal, marks completeness (the lowest on ties). The slope is the maximum
+    likelihood estimate over the ``events`` from there on, with its standard error.
+    Rows are counted by month and magnitude first, so no month is gathered whole.
+    """
+    month = F.trunc(epoch_ms_to_timestamp(F.col("event_ms")), "month").alias("month")
+    timed = latest.where("event_ms <> 0 AND magnitude IS NOT NULL").select(month, F.round("magnitude", 1).alias("m")).dropna()
+    counts = timed.groupBy("month", "m").agg(F.count("*").alias("n"))
+    common = counts.groupBy("month").agg(F.min(F.struct(-F.col("n"), "m"))["m"].alias("complete_from"))
+    above = counts.join(common, "month").where("m >= complete_from").groupBy("month", "complete_from")
+    found = above.agg(F.sum("n").alias("events"), (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("mean"))
+    slope = F.log10(F.exp(F.lit(1.0))) / (F.col("mean") - F.col("complete_from") + 0.05)
+    return found.select("month", "complete_from", "events", slope.alias("slope"), (slope / F.sqrt("events")).alias("standard_error"))

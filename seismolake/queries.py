@@ -442,3 +442,7 @@ def unenriched_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, WEATHER_RECORDS).selectExpr("object_key AS weather_key")
     stored = stored.union(enrich_latest_day(spark, data_dir).select("weather_key"))
     return coverage.unenriched_backlog(_lines(spark, data_dir), stored, enrich_outcomes(spark, data_dir))
+
+
+def magnitude_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.magnitude_slope(events.latest_event_version(_lines(spark, data_dir)))
