@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from seismolake.functions.time import utc_timestamp
-from seismolake.operators import aftershocks, analytics, coverage, events, quality, weather
+from seismolake.operators import aftershocks, analytics, coverage, events, quality, sequences, weather
 from seismolake.operators import feed_gaps as gaps
 from seismolake.plans import enrich, publish, transform, workflow
 from seismolake.plans.ingest import job_ingest
@@ -446,3 +446,11 @@ def unenriched_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def magnitude_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.magnitude_slope(events.latest_event_version(_lines(spark, data_dir)))
+
+
+def merged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.merged_events(_lines(spark, data_dir))
+
+
+def quake_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.quake_sequences(events.latest_event_version(_lines(spark, data_dir)))
