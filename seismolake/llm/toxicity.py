@@ -1,17 +1,18 @@
 """Toxicity scores from weak supervision.
 
 1. Terms (words and word beginnings) that toxic texts hold far more often are
-   drawn from labelled texts and dealt to ``VOTERS`` lexicon voters. A voter
-   votes if a text holds one of its terms; pattern voters vote on shouting and
-   on repeated terms; the annotators' label is one more voter.
-2. A generative label model estimates how often each voter is right in either
-   class, and which voters err together, by expectation-maximisation. Voters
-   that err together count less. It gives each text the chance to be toxic.
+   drawn from labelled texts. Each is a voter of its own, which votes if a text
+   holds it. Pattern voters vote on exclamation marks and on capitals.
+2. A generative label model sees the votes, not the labels. It estimates how
+   often each voter votes in either class, and which voters err together, by
+   expectation-maximisation. Voters that err together, such as a word and its
+   beginning, count less. It gives each text the chance to be toxic.
 3. A linear classifier on term rates is trained on these chances and scores
    every text.
 
-Steps 1 and 2 use at most about ``SAMPLE_TEXTS`` labelled texts; step 3 scores
-whole texts and needs no labels.
+Labels serve to choose and calibrate the voters, and to tell how common toxic
+texts are. At most about ``SAMPLE_TEXTS`` of each class are used, so a rare class is learned
+too; step 3 scores whole texts and needs no labels.
 """
 
 from __future__ import annotations
@@ -25,13 +26,16 @@ from pyspark.sql import functions as F
 
 from seismolake.llm.ragged import NO_LETTER, SubstringHashes, fold_case, map_pieces, mix, owners, repeats, word_spans
 
-SAMPLE_TEXTS = 20_000
+SAMPLE_TEXTS = 10_000
 TERMS = 256
-VOTERS = 12
 #: Lengths in bytes of the word beginnings that count as terms, besides whole words.
 BEGINNINGS = (4, 5, 6, 7, 8)
 #: Toxic texts that a term must occur in, to be drawn.
 LEAST_TEXTS = 4
+#: Voters that correlate more than this within the classes, such as a word and its beginning, count as one.
+SAME_VOICE = 0.7
+#: How many rows of each class the rates weigh that voters have on labelled texts.
+MEASURED_ROWS = 100
 #: How many times as often toxic texts must hold a term as others.
 LEAST_LIFT = 5
 
@@ -65,27 +69,41 @@ def _features(counts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.hstack([rates, np.minimum(rates.sum(axis=1, keepdims=True), 10), np.ones((len(counts), 1))])
 
 
-def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 25) -> np.ndarray:
-    """The chance that each row is positive, from binary votes whose quality is unknown.
+def _chances(odds: np.ndarray, prior: float) -> np.ndarray:
+    """Log odds as chances, shifted by what makes their mean the prior."""
+    low, high = -40.0, 40.0
+    for _ in range(50):
+        shift = (low + high) / 2
+        chance = 1 / (1 + np.exp(-np.clip(odds + shift, -30, 30)))
+        low, high = (shift, high) if chance.mean() < prior else (low, shift)
+    return chance
+
 
-    ``start`` is a first guess of these chances, whose mean stays the prior. Each voter's rates in both
-    classes are estimated in turns with the chances. Correlations that remain
-    within the classes lower the weight of the voters that share them.
+def label_model(votes: np.ndarray, prior: float, measured: np.ndarray | None = None, rounds: int = 30) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What voters of unknown quality say about each row, found from their votes.
+
+    ``votes`` holds 1 where a voter calls a row positive and 0 where it abstains;
+    ``prior`` is the share of positive rows. Returns each row's chance to be
+    positive, how often each voter votes on positive and on other rows, and how
+    voters correlate within the two. Voters start out alike, or from rates that
+    were ``measured`` on known rows; these go on to count like ``MEASURED_ROWS`` more
+    rows of each class. Then chances, rates and correlations are estimated in
+    turns. Voters that say the same share their weight.
     """
-    chance = start.astype(float)
-    prior = np.clip(chance.mean(), 1e-3, 1 - 1e-3)
+    known = 0 if measured is None else MEASURED_ROWS
+    first = np.repeat([[0.2], [0.02]], votes.shape[1], axis=1) if measured is None else measured
+    sides = np.clip(first, 1e-3, 1 - 1e-3)
+    apart = votes - votes.mean(axis=0)
+    spread = apart.T @ apart
     for _ in range(rounds):
-        sides = []
-        for own in (chance, 1 - chance):
-            rate = (own @ votes + 0.5) / (own.sum() + 1)
-            sides.append(np.clip(rate, 1e-3, 1 - 1e-3))
-        rest = votes - chance[:, None] * sides[0] - (1 - chance[:, None]) * sides[1]
-        spread = rest.T @ rest
-        scale = np.sqrt(np.diag(spread)) + 1e-9
-        weight = 1 / np.clip(spread / scale / scale[:, None], 0, 1).sum(axis=1).clip(1)
-        odds = votes * np.log(sides[0] / sides[1]) + (1 - votes) * np.log((1 - sides[0]) / (1 - sides[1]))
-        chance = 1 / (1 + np.exp(-np.clip(odds @ weight + np.log(prior / (1 - prior)), -30, 30)))
-    return chance
+        scale = np.sqrt(np.diag(spread).clip(1e-9))
+        correlation = np.clip(spread / scale / scale[:, None], -1, 1)
+        weight = 1 / np.where(correlation > SAME_VOICE, correlation, 0).sum(axis=1).clip(1)
+        chance = _chances(votes @ (weight * np.log(sides[0] / sides[1])), prior)
+        both = chance, 1 - chance
+        sides = np.clip([(own @ votes + known * rate + 0.5) / (own.sum() + known + 1) for own, rate in zip(both, first, strict=True)], 1e-3, 1 - 1e-3)
+        spread = sum((votes * own[:, None]).T @ votes - own.sum() * np.outer(side, side) for own, side in zip(both, sides, strict=True))
+    return chance, sides, correlation
 
 
 def fit_linear(features: np.ndarray, chance: np.ndarray, steps: int = 12, penalty: float = 0.05) -> np.ndarray:
@@ -123,25 +141,21 @@ def _fitted(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray] | None:
     best = sums.where(F.col("toxic") >= LEAST_TEXTS).withColumn("gain", F.col("toxic") * lift).where(lift >= float(np.log(LEAST_LIFT))).orderBy(F.desc("gain"), "term").limit(TERMS).collect()
     if not best:
         return None
-    drawn = np.array([row["term"] for row in best], np.int64).view(np.uint64)
-    order = np.argsort(drawn)
-    terms = drawn[order]
+    terms = np.sort(np.array([row["term"] for row in best], np.int64).view(np.uint64))
 
     def count_drawn(rows: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
         counts, words = _term_counts(data, bounds, terms)
-        marks = np.add.reduceat(np.append(data == 33, False), np.minimum(bounds[:-1], len(data))) if len(data) else np.zeros(len(words))
+        marks, capitals = (np.diff(np.append(0, np.cumsum(own))[bounds]) for own in (data == 33, (data >= 65) & (data <= 90)))
         packed = [row.tobytes() for row in counts.astype("<i4")]
-        return pa.RecordBatch.from_arrays([rows.column(1), pa.array(words), pa.array(marks.astype(np.int64)), pa.array(packed, pa.binary())], names=["toxic", "words", "marks", "counts"])
+        patterns = (10 * marks > words, capitals > 2 * words)
+        return pa.RecordBatch.from_arrays([rows.column(1), pa.array(words), *map(pa.array, patterns), pa.array(packed, pa.binary())], names=["toxic", "words", "marks", "capitals", "counts"])
 
-    rows = map_pieces(labelled, "text", count_drawn, "toxic int, words bigint, marks bigint, counts binary").toPandas()
+    rows = map_pieces(labelled, "text", count_drawn, "toxic int, words bigint, marks boolean, capitals boolean, counts binary").toPandas()
     counts = np.frombuffer(b"".join(rows["counts"]), "<i4").reshape(len(rows), len(terms))
-    words, label = rows["words"].to_numpy(), rows["toxic"].to_numpy()
-    rank = np.empty(len(terms), np.int64)
-    rank[order] = np.arange(len(terms))
-    lexicons = [counts[:, np.argsort(rank)[at::VOTERS]].any(axis=1) for at in range(min(VOTERS, len(terms)))]
-    patterns = [rows["marks"].to_numpy() * 10 > words, counts.max(axis=1) > 1, 100 * counts.sum(axis=1) > words]
-    votes = np.stack([*lexicons, *patterns, label > 0], axis=1).astype(float)
-    return terms, fit_linear(_features(counts, words), label_model(votes, 0.05 + 0.9 * label))
+    votes = np.hstack([counts > 0, rows[["marks", "capitals"]].to_numpy()]).astype(float)
+    toxic = rows["toxic"].to_numpy() > 0
+    chance, _, _ = label_model(votes, positive / total, np.stack([votes[toxic].mean(axis=0), votes[~toxic].mean(axis=0)]))
+    return terms, fit_linear(_features(counts, rows["words"].to_numpy()), chance)
 
 
 def score_toxicity(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -152,11 +166,15 @@ def score_toxicity(df: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     words. Of repeated labels the highest counts; rows with a null in either
     column are not used. If the labels don't hold both classes, all scores are 0.
     """
-    labels = labels.select(key, F.col("toxic").cast("int").alias("toxic")).dropna().groupBy(key).agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, SAMPLE_TEXTS / max(labels.count(), 1))
-    sample = labels.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    labels = labels.select(key, (F.col("toxic") > 0).cast("int").alias("toxic")).dropna().groupBy(key).agg(F.max("toxic").alias("toxic"))
+    shares = {row["toxic"]: min(1.0, SAMPLE_TEXTS / row["count"]) for row in labels.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, shares.get(1, 1.0)).otherwise(shares.get(0, 1.0))
+    sample = labels.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
     # The sample has a bound, so its keys may be broadcast to the texts.
     model = _fitted(df.select(key, F.col(text).alias("text")).join(F.broadcast(sample), key).select("text", "toxic"))
+    if model is not None:
+        # The last weight is the same for all texts. It makes up for classes that were sampled unlike.
+        model[1][-1] -= np.log(shares[1] / shares[0])
 
     def work(rows: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
         score = np.zeros(len(bounds) - 1)

@@ -334,6 +334,19 @@ def test_language_and_toxicity_on_held_out_texts(spark, documents):
     assert toxicity.score_toxicity(documents, docs.where("false")).where("score = 0").count() == documents.count()
 
 
+def test_label_model_recovers_rates_and_a_planted_correlation():
+    """Votes are drawn at random with known rates; the last voter mostly repeats the first."""
+    pick = np.random.default_rng(5)
+    truth = pick.random(20_000) < 0.15
+    rates = np.array([pick.uniform(0.3, 0.7, 12), pick.uniform(0.01, 0.06, 12)])
+    votes = (pick.random((len(truth), 12)) < np.where(truth[:, None], *rates)).astype(float)
+    echo = np.where(pick.random(len(truth)) < 0.98, votes[:, 0], 1 - votes[:, 0])
+    chance, found, correlation = toxicity.label_model(np.column_stack([votes, echo]), 0.15)
+    assert np.abs(found[:, :12] - rates).max() < 0.05
+    assert correlation[0, 12] > 0.7 and np.abs(correlation[:12, :12] - np.eye(12)).max() < 0.1
+    assert ((chance > 0.5) == truth).mean() > 0.95
+
+
 def test_word_probabilities_sum_over_all_segmentations():
     model = language.PieceModel(byte_bpe.tokenizer_path())
     words = [b"international", b"a", "straße".encode(), b"responsibilities", b"xqzj"]
