@@ -81,4 +81,5 @@ def test_ids_that_any_line_names_together_are_one_earthquake(spark):
 
 def test_long_chains_are_one_component(spark):
     links = spark.range(1, 700).selectExpr("cast(id AS string) AS a", "cast(id + 1 AS string) AS b")
-    assert connect(links, "a", "b").select("root").distinct().count() == 1
+    roots = connect(links, "a", "b")
+    assert roots.count() == 700 and roots.select("root").distinct().count() == 1
