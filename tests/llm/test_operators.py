@@ -16,7 +16,6 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from seismolake.llm import byte_bpe, conversations, decontamination, language, near_duplicates, personal_data, quality, repeated_passages, toxicity
-from seismolake.llm.components import connect
 
 DOCUMENTS = "doc_id long, text string, n_words string"  # a column whose name clashes with measures
 WORDS = "the river carries stones past old mills while herons wait for fish under low branches near town".split()
@@ -122,12 +121,6 @@ def test_large_cells_are_compared_in_bounded_chunks(spark):
     assert met.count() == met.distinct().count() == (size - 1) * size
 
 
-def test_long_chains_are_one_component(spark):
-    chain = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
-    roots = connect(chain, "a", "b")
-    assert roots.count() == 301 and roots.select("root").distinct().count() == 1
-
-
 def test_edited_benchmark_items_are_found_and_others_are_not(spark, nothing):
     items = spark.createDataFrame([(7, sentence(50, 25)), (8, sentence(51, 25)), (9, None), (10, "short")], "item_id long, text string")
     edited = sentence(50, 25).replace(" ", "\n", 3).upper().replace("9", "8", 2)
