@@ -10,6 +10,9 @@ per record.
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +20,7 @@ from pyspark.sql import types as T
 from seismolake.functions.geo import round_coord
 from seismolake.functions.json import looks_like_object, parse_json_text
 from seismolake.functions.time import parse_iso_time
-from seismolake.sources.files import file_path, read_if_written
+from seismolake.sources.files import file_path, read_if_written, read_whole_files
 
 STORE_SCHEMA = T.StructType(
     [
@@ -73,11 +76,18 @@ def read_store_with_dates(spark: SparkSession, store_path: str) -> DataFrame:
 def read_record_files(spark: SparkSession, path: str) -> DataFrame:
     """Store rows of a folder of JSON files, one object each, named by their weather key.
 
-    The key is the file's folder and name: ``weather_data/<id>_<second>.json``.
+    The key is the file's folder and name: ``weather_data/<id>_<second>.json``. In a
+    local or mounted folder there may be any number of files. Those of other file
+    systems are listed on the driver.
     """
+    key = lambda file: F.regexp_extract(file, r"([^/]+/[^/]+)$", 1).alias("object_key")
+    folder = re.sub("^file:/*", "/", path)
+    if os.path.isdir(folder):
+        files = read_whole_files(spark, folder, ".json")
+        return files.select(key(F.col("path")), F.timestamp_millis("modified").alias("written_at"), F.col("content").alias("body"))
     files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(path, wholetext=True)
     return files.select(
-        F.regexp_extract(file_path(), r"([^/]+/[^/]+)$", 1).alias("object_key"),
+        key(file_path()),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("body"),
     )

@@ -12,7 +12,7 @@ from seismolake.plans.transform import processed_rows, read_processed, refresh_p
 from seismolake.session import run_folder
 from seismolake.sources.catalog import gold_append, gold_create, table_scan
 from seismolake.sources.raw_lines import event_table, parse_feed_lines
-from seismolake.sources.weather_store import compact_records, read_compacted, read_store
+from seismolake.sources.weather_store import compact_records, read_compacted, read_record_files, read_store
 from tests.rows import feature, lines_df, records_df
 
 
@@ -145,3 +145,13 @@ def test_only_a_missing_store_reads_as_empty(spark):
     assert read_store(spark, f"{root}/none").count() == 0
     with pytest.raises(Exception, match="(?i)scheme"):
         read_store(spark, "nosuchscheme://store/records").count()
+
+
+def test_the_driver_lists_no_record_files(spark, tmp_path):
+    bodies = {"weather_data/a b+%41_2024-01-01T00-00-00.json": "{}", "weather_data/_2024-01-01T00-00-00.json": "not an object\n", "weather_data/é.json": ""}
+    for name, body in {**bodies, "weather_data/other.txt": "{}"}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(body, encoding="utf-8")
+    records = read_record_files(spark, f"file://{tmp_path}")
+    assert {row.object_key: row.body for row in records.collect()} == bodies and records.count() == 3
+    assert not records.inputFiles()
