@@ -160,12 +160,14 @@ def with_nearest_hour(df: DataFrame, tolerance_hours: int = MATCH_TOLERANCE_HOUR
     The event hour is the event time floored to the hour.  Entries that are
     not ``yyyy-MM-ddTHH:mm[:ss]`` without a zone are skipped.  The closest
     entry under the tolerance wins; ties go to the lower position.
+
+    The match comes out of a generator step, so a series is searched once
+    however many later columns and filters use the match.
     """
     event_hour = floor_hour(epoch_ms_to_timestamp(F.col("event_ms")))
     limit_us = int(tolerance_hours) * 3600 * 1_000_000
 
-    def candidate(text: Column, i: Column) -> Column:
-        t = parse_hour_entry(text)
+    def candidate(t: Column, i: Column) -> Column:
         return F.struct(
             micros_between(t, event_hour).alias("d"),
             i.alias("i"),
@@ -173,20 +175,14 @@ def with_nearest_hour(df: DataFrame, tolerance_hours: int = MATCH_TOLERANCE_HOUR
         )
 
     candidates = F.filter(
-        F.transform(_hourly("time"), candidate),
+        F.transform(F.transform(_hourly("time"), parse_hour_entry), candidate),
         lambda c: c.getField("d").isNotNull() & (c.getField("d") < F.lit(limit_us)),
     )
-    best = F.array_min(candidates)
-    return (
-        df.withColumn("_best", best)
-        .withColumns(
-            {
-                "match_index": F.col("_best.i"),
-                "match_time": F.col("_best.t"),
-                "distance_hours": F.col("_best.d") / F.lit(3_600_000_000.0),
-            }
-        )
-        .drop("_best")
+    return df.select("*", F.inline(F.array(F.array_min(candidates)))).select(
+        *df.columns,
+        F.col("i").alias("match_index"),
+        F.col("t").alias("match_time"),
+        (F.col("d") / F.lit(3_600_000_000.0)).alias("distance_hours"),
     )
 
 
@@ -251,8 +247,11 @@ def event_hour_temperature(matched: DataFrame) -> DataFrame:
     day = F.to_date(epoch_ms_to_timestamp(F.col("event_ms")))
     reading = lambda at: F.nanvl(F.get(_hourly("temperature_2m"), at), F.lit(None).cast("double"))
     same_day = F.transform(_hourly("time"), lambda text, at: F.when(F.to_date(parse_hour_entry(text)) == day, reading(at) - F.col("hour")))
-    known = F.filter("same_day", lambda above: above.isNotNull())
-    mean = F.aggregate(known, F.lit(0.0), lambda total, above: total + above) / F.nullif(F.size(known), F.lit(0))
+    mean = F.aggregate(
+        F.filter("same_day", lambda above: above.isNotNull()), F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("n")),
+        lambda sums, above: F.struct((sums["total"] + above).alias("total"), (sums["n"] + 1).alias("n")),
+        lambda sums: sums["total"] / F.nullif(sums["n"], F.lit(0)),
+    )
     above_day = matched.withColumn("hour", reading(F.col("match_index"))).withColumn("same_day", same_day).select((-mean).alias("above"))
     return above_day.agg(
         F.count("above").alias("events"), F.avg("above").alias("mean_difference"),

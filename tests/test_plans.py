@@ -36,3 +36,9 @@ def test_column_pruning_reaches_the_gold_scan(spark):
     schema = [line for line in plan.split("\n") if "ReadSchema" in line or "FileScan" in line]
     assert schema and all("location" not in line and "wind_speed_10m" not in line for line in schema)
     assert "PushedFilters: [IsNotNull(quake_date), IsNotNull(quake_time)" in plan
+
+
+def test_each_hourly_series_is_searched_once(spark):
+    for name in ("event_hour_temperature", "nearest_hour_match"):
+        plan = getattr(q, name)(spark, sf_dir("0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("array_min(") == 1, plan
