@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,32 +68,39 @@ def _near_box(low: Column, high: Column, other_low: Column, other_high: Column,
 
 
 def _cubes(events: DataFrame) -> DataFrame:
-    """Each cube's name, number of events, bounds and outermost events."""
-    event = F.struct(*AXES)
-    edges = [pick(F.struct(F.col(axis).alias("by"), event.alias("event"))) for axis in AXES for pick in (F.min, F.max)]
-    bounds = [F.struct(*(pick(axis).alias(axis) for axis in AXES)).alias(name) for name, pick in (("low", F.min), ("high", F.max))]
+    """Each cube's name, number of events and outermost events, and its bounds if it has more than one."""
+    outermost = {f"{end}_{axis}": pick(F.struct(axis, *(other for other in AXES if other != axis))) for axis in AXES for end, pick in (("low", F.min), ("high", F.max))}
     cube = [f"cube_{axis}" for axis in AXES]
-    return events.groupBy(*cube).agg(F.min("id").alias("cube"), F.count("*").alias("n"), *bounds, F.array(*(edge["event"] for edge in edges)).alias("edges"))
+    found = events.groupBy(*cube).agg(F.min("id").alias("cube"), F.count("*").alias("n"), *(event.alias(name) for name, event in outermost.items()))
+    bounds = [F.when(F.col("n") > 1, F.struct(*(F.col(f"{end}_{axis}")[axis].alias(axis) for axis in AXES))).alias(end) for end in ("low", "high")]
+    edges = F.array_distinct(F.array(*(F.struct(*(F.col(name)[axis].alias(axis) for axis in AXES)) for name in outermost)))
+    return found.select(*cube, "cube", "n", *bounds, edges.alias("edges"))
 
 
 def _neighbours(cubes: DataFrame, close: tuple[float, int]) -> DataFrame:
     """Pairs of cubes that may hold a link, each once, and whether their outermost events are one.
 
     In space a link spans up to two cubes along each axis, in time one. Cubes are
-    gathered in blocks, of which each holds a bounded number of cubes.
+    gathered in blocks, of which each holds a bounded number of cubes. A cube is
+    copied to the blocks around it that it reaches, in time only to later ones.
+    Pairs that are still to be searched have the bounds of the other cube.
     """
     spread, block = cubes, []
-    for axis, reach in zip(AXES, (2, 2, 2, 1)):
+    for axis, reach, width in zip(AXES, ((-2, 2), (-2, 2), (-2, 2), (0, 1)), (12, 12, 12, 4)):
         own = F.col(f"cube_{axis}")
-        block.append(F.floor(own / (4 * reach)).alias(f"block_{axis}"))
-        spread = spread.withColumn(f"block_{axis}", F.explode(F.array_distinct(F.array(*(F.floor((own + by) / (4 * reach)) for by in (-reach, reach))))))
-    keys, held = [f"block_{axis}" for axis in AXES], ["cube", "n", "low", "high", "edges"]
+        block.append(F.floor(own / width).alias(f"block_{axis}"))
+        spread = spread.withColumn(f"block_{axis}", F.explode(F.array_distinct(F.array(*(F.floor((own + by) / width) for by in reach)))))
+    keys, held = [f"block_{axis}" for axis in AXES], [*(f"cube_{axis}" for axis in AXES), "cube", "n", "low", "high", "edges"]
     others = cubes.select(*block, *(F.col(name).alias(f"other_{name}") for name in held))
+    low, high, other_low, other_high = (F.coalesce(f"{side}{end}", F.col(f"{side}edges")[0]) for side in ("", "other_") for end in ("low", "high"))
+    # Whole numbers rule out most pairs of a block before any bounds are looked at.
+    reached = reduce(and_, (F.abs(F.col(f"cube_{axis}") - F.col(f"other_cube_{axis}")) <= reach for axis, reach in zip(AXES, (2, 2, 2, 1))))
     pairs = spread.select(*keys, *held).join(others.hint("merge"), keys).where(
-        (F.col("cube") < F.col("other_cube")) & _near_box(*map(F.col, ("low", "high", "other_low", "other_high")), *close)
+        reached & F.expr("cube_event_ms < other_cube_event_ms or cube_event_ms = other_cube_event_ms and cube < other_cube") & _near_box(low, high, other_low, other_high, *close)
     )
     linked = F.exists("edges", lambda a: F.exists("other_edges", lambda b: _near(a, b, *close)))
-    return pairs.select("cube", "other_cube", "low", "high", "other_low", "other_high", linked.alias("linked"), F.expr("n > 2 or other_n > 2").alias("more"))
+    more = F.expr("n > 2 or other_n > 2")
+    return pairs.select("cube", "other_cube", linked.alias("linked"), more.alias("more"), *(F.when(more, end).alias(name) for name, end in (("other_low", other_low), ("other_high", other_high))))
 
 
 def quake_sequences(events: DataFrame, km: float = 10.0, hours: int = 24) -> DataFrame:
@@ -122,7 +129,9 @@ def quake_sequences(events: DataFrame, km: float = 10.0, hours: int = 24) -> Dat
     apart = pairs.where("more and not linked").join(root("cube"), "cube", "left").join(root("other_cube"), "other_cube", "left")
     apart = staged(apart.where("coalesce(cube_root, cube) <> coalesce(other_cube_root, other_cube)").drop("cube_root", "other_cube_root"), "apart")
     keys = [f"cube_{axis}" for axis in AXES]
-    members = events.join(cubes.select(*keys, "cube").hint("merge"), keys).select("cube", F.struct(*AXES).alias("event"))
+    searched = apart.select("cube").union(apart.select("other_cube")).distinct()
+    named = cubes.select(*keys, "cube").join(searched.hint("merge"), "cube")
+    members = staged(events.join(named.hint("merge"), keys).select("cube", F.struct(*AXES).alias("event")), "members")
     one, other = F.col("event"), F.col("other_event")
     found = (apart.join(members.hint("merge"), "cube").where(_near_box(one, one, F.col("other_low"), F.col("other_high"), *close))
              .join(members.toDF("other_cube", "other_event").where("other_cube is not null").hint("merge"), "other_cube")

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from seismolake.operators.linking import connect
-from seismolake.operators.sequences import merged_events, quake_sequences
+from seismolake.operators.sequences import _cubes, merged_events, quake_sequences
 from seismolake.sources.raw_lines import parse_feed_lines
 
 HOUR_MS = 3_600_000
@@ -61,6 +61,14 @@ def test_swarms_that_touch_inside_are_one_sequence(spark, linked):
     assert sorted(map(tuple, quake_sequences(spark.createDataFrame(events, EVENTS)).collect())) == all_sequences(events)
 
 
+def test_a_lone_event_is_held_once_in_its_cube(spark):
+    cube = "id string, x double, y double, z double, event_ms long, cube_x long, cube_y long, cube_z long, cube_event_ms long"
+    rows = [("a", 1.0, 2.0, 3.0, 4, 0, 0, 0, 0), ("b", 1.0, 2.0, 3.0, 4, 1, 0, 0, 0), ("c", 0.0, 5.0, 3.0, 4, 1, 0, 0, 0)]
+    lone, pair = _cubes(spark.createDataFrame(rows, cube)).orderBy("cube").collect()
+    assert (lone.n, lone.low, lone.high, lone.edges) == (1, None, None, [(1.0, 2.0, 3.0, 4)])
+    assert (pair.n, pair.low, pair.high, len(pair.edges)) == (2, (0.0, 2.0, 3.0, 4), (1.0, 5.0, 3.0, 4), 2)
+
+
 def test_no_events_no_sequences(spark):
     assert quake_sequences(spark.createDataFrame([], EVENTS)).count() == 0
 
