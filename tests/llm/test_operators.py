@@ -158,7 +158,23 @@ def test_benchmark_items_match_a_plain_search_with_edits(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id int, text string"))
     assert {tuple(row) for row in found.collect() if row.item_id < 20 or row.item_id >= 500} == expected
-    assert allowed[500] == 0 and allowed[501] < 3 < allowed[0] and {edits for _, _, edits in expected} > {0, 1}
+    assert allowed[500] == 0 and allowed[501] == 7 and 3 < allowed[0] and {edits for _, _, edits in expected} > {0, 1}
+
+
+def test_items_of_a_template_may_be_edited_like_others(spark):
+    """The template and its names are made up for the test."""
+    names = [f"{first}{last}" for first in ("ka", "lo", "mi", "nu", "pe", "ra", "so", "tu", "vi", "wo") for last in ("bar", "den", "fil", "gor", "hun", "jek", "lam", "mot")]
+    frame = "which river runs past the old mill of {} before it meets the sea, and how many stones does it carry there"
+    items = [(at, frame.format(name)) for at, name in enumerate(names)] + [(99, sentence(60, 20))]
+    assert len(names) > decontamination.COMMON
+    edited = [items[3][1].replace("old", "odl"), items[40][1].replace("river", "rivver").replace("mill", "mil"), items[99 - 19][1].replace("9", "8", 1)]
+    texts = [*(f"{sentence(at, 30)} {text} {sentence(at + 9, 200)}" for at, text in enumerate(edited)), frame[:40], sentence(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {(row.doc_id, row.item_id): row.edits for row in decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id int, text string")).collect()}
+    limit = (len(items[0][1]) - decontamination.Q + 1 - decontamination.LEAST_SHARED) // decontamination.Q
+    near = {(at, key): edits for at in (0, 1) for key, item in items[:-1] if (edits := fewest_edits(item, edited[at])) <= limit}
+    assert {pair: edits for pair, edits in found.items() if pair[1] != 99} == near
+    assert {(0, 3), (1, 40)} <= near.keys() and (2, 99) in found
 
 
 def test_code_with_lines_that_all_items_share_needs_little_memory():
